@@ -1,0 +1,2 @@
+"""DuckDB SQL stating what the queries return (filled in below)."""
+ORACLE_SQL: dict[str, str] = {}
