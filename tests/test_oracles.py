@@ -1,0 +1,27 @@
+"""Every query with a SQL statement of its result matches it, on regular and odd tables."""
+
+import os
+
+import pytest
+
+import tickwatch.oracles as oracles
+from tests.compare import assert_same, duck, duck_rows, spark_rows
+from tests.conftest import data_root
+from tickwatch.registry import QUERIES
+
+NAMES = sorted(oracles.ORACLE_SQL)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request):
+    path = os.path.join(data_root(), request.param)
+    return path, duck(path)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql(spark, dataset, name):
+    path, con = dataset
+    df = QUERIES[name](spark, path)
+    want = duck_rows(con, oracles.ORACLE_SQL[name])
+    got = spark_rows(df)
+    assert_same(got, want, df.columns)

@@ -1,2 +1,368 @@
-"""DuckDB SQL stating what the queries return (filled in below)."""
-ORACLE_SQL: dict[str, str] = {}
+"""DuckDB SQL stating what each query returns, used to test the Spark jobs.
+
+Each constant is written against tables registered under their own names
+(quote_snapshots, alert_log, ...). The detector baselines are built by a plain
+self-join (every earlier row within the window), independent of the window frames
+the Spark jobs use. Queries whose result SQL cannot state (approximate quantiles,
+streams, file writers, CSV parsing) have no entry.
+"""
+
+from __future__ import annotations
+
+# Quote rows as events: event_ts = last_updated and event_id = sha256 of
+# id || price || time, with price rendered like Java's Double.toString (shortest
+# round-trip digits, plain between 10^-3 and 10^7, d.dddE<n> outside) and time as
+# 'yyyy-MM-dd HH:mm:ss' plus a fraction without trailing zeros.
+QUOTE_EVENTS_CTE = """
+qe0 AS (SELECT *, last_updated AS event_ts, CAST(abs(price) AS VARCHAR) AS _ps FROM quote_snapshots),
+qe1 AS (SELECT *,
+  CASE WHEN contains(_ps, 'e') THEN replace(split_part(_ps, 'e', 1), '.', '')
+       ELSE ltrim(replace(_ps, '.', ''), '0') END AS _d0,
+  CASE WHEN contains(_ps, 'e') THEN CAST(split_part(_ps, 'e', 2) AS INTEGER)
+       WHEN split_part(_ps, '.', 1) <> '0' THEN length(split_part(_ps, '.', 1)) - 1
+       ELSE -(length(split_part(_ps, '.', 2)) - length(ltrim(split_part(_ps, '.', 2), '0')) + 1)
+  END AS _ex FROM qe0),
+qe2 AS (SELECT *, CASE WHEN rtrim(_d0, '0') = '' THEN '0' ELSE rtrim(_d0, '0') END AS _dg FROM qe1),
+qe3 AS (SELECT *,
+  CASE WHEN price IS NULL THEN NULL
+       WHEN isnan(price) THEN 'NaN'
+       WHEN isinf(price) THEN CASE WHEN price > 0 THEN 'Infinity' ELSE '-Infinity' END
+       WHEN price = 0 THEN CASE WHEN CAST(price AS VARCHAR) LIKE '-%' THEN '-0.0' ELSE '0.0' END
+       ELSE (CASE WHEN price < 0 THEN '-' ELSE '' END) ||
+         CASE WHEN _ex BETWEEN -3 AND 6 THEN
+           CASE WHEN _ex >= 0 THEN rpad(left(_dg, CAST(_ex + 1 AS INTEGER)), CAST(_ex + 1 AS INTEGER), '0') || '.'
+                                   || COALESCE(NULLIF(substr(_dg, _ex + 2), ''), '0')
+                ELSE '0.' || repeat('0', CAST(-_ex - 1 AS BIGINT)) || _dg END
+         ELSE left(_dg, 1) || '.' || COALESCE(NULLIF(substr(_dg, 2), ''), '0') || 'E'
+              || CAST(_ex AS VARCHAR) END
+  END AS _price_text,
+  CASE WHEN event_ts IS NULL THEN NULL
+       ELSE strftime(event_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+            || CASE WHEN epoch_us(event_ts) % 1000000 <> 0
+                    THEN '.' || rtrim(lpad(CAST(epoch_us(event_ts) % 1000000 AS VARCHAR), 6, '0'), '0')
+                    ELSE '' END END AS _ts_text
+  FROM qe2),
+quote_events AS (
+  SELECT * EXCLUDE (_ps, _d0, _ex, _dg, _price_text, _ts_text),
+         sha256(concat_ws('||', CAST(id AS VARCHAR), _price_text, _ts_text)) AS event_id
+  FROM qe3)"""
+
+
+def _detector_ctes(metric: str, hours: int) -> str:
+    """Valid events, their processing order, and every (row, baseline row) pair."""
+    return f"""{QUOTE_EVENTS_CTE},
+dv AS (SELECT id, event_id, event_ts, {metric} AS value FROM quote_events
+       WHERE id IS NOT NULL AND event_ts IS NOT NULL AND {metric} IS NOT NULL AND NOT isnan({metric})),
+dr AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_ts, event_id, value) AS rn FROM dv),
+dp AS (SELECT a.id, a.rn, b.rn AS brn, b.value AS bv, b.event_ts AS bts
+       FROM dr a JOIN dr b ON a.id = b.id AND b.rn < a.rn
+        AND b.event_ts >= a.event_ts - INTERVAL {hours} HOUR),
+ds AS (SELECT id, rn, count(*) AS n, avg(bv) AS mean, stddev_pop(bv) AS sd, min(bv) AS lo,
+              max(bv) AS hi, list(bv ORDER BY brn) AS past_vals, list(bts ORDER BY brn) AS past_ts
+       FROM dp GROUP BY id, rn),
+dz AS (SELECT dr.*, CAST(row_number() OVER (PARTITION BY dr.id, dr.event_id ORDER BY dr.rn) AS INTEGER) AS seq,
+              coalesce(ds.n, 0) AS n, ds.mean, CASE WHEN ds.lo = ds.hi THEN 0.0 ELSE ds.sd END AS std,
+              CASE WHEN ds.lo = ds.hi THEN 0.0 ELSE abs(dr.value - ds.mean) / ds.sd END AS z,
+              coalesce(ds.past_vals, []) AS past_vals, coalesce(ds.past_ts, []) AS past_ts
+       FROM dr LEFT JOIN ds ON dr.id = ds.id AND dr.rn = ds.rn)"""
+
+
+def _trailing_zscore_sql(metric: str = "percent_change_1h", hours: int = 1, min_points: int = 10) -> str:
+    return f"""WITH {_detector_ctes(metric, hours)}
+SELECT id, event_id, seq, event_ts, value, CAST(n AS INTEGER) AS n,
+       CASE WHEN n > {min_points} THEN mean END AS mean,
+       CASE WHEN n > {min_points} THEN std END AS std,
+       CASE WHEN n > {min_points} THEN z END AS z_score
+FROM dz"""
+
+
+def _alerts_sql(metric: str = "percent_change_1h", hours: int = 1, min_points: int = 10,
+                min_z: float = 2.0) -> str:
+    return f"""WITH {_detector_ctes(metric, hours)}
+SELECT id, event_id, seq, event_ts, value AS curr_val, past_vals,
+       '{metric}' AS column_name_for_val_tracked, past_ts AS past_timestamps,
+       mean, std, z AS z_score, event_id AS alert_id,
+       CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_dt
+FROM dz WHERE n > {min_points} AND z > {min_z}"""
+
+
+TRAILING_ZSCORE_SQL = _trailing_zscore_sql()
+
+TRAILING_HISTORY_SQL = f"""WITH {_detector_ctes("percent_change_1h", 1)}
+SELECT id, event_id, seq, event_ts, past_vals, past_ts AS past_timestamps FROM dz"""
+
+DETECT_ALERTS_SQL = _alerts_sql()
+
+DETECT_PRICE_ALERTS_SQL = _alerts_sql("price", 3, 10, 2.5)
+
+DETECTOR_THRESHOLD_SWEEP_SQL = f"""WITH {_detector_ctes("percent_change_1h", 1)},
+t(threshold) AS (VALUES (2.0), (2.5), (3.0), (3.5)),
+tot AS (SELECT count(*) AS total FROM quote_snapshots)
+SELECT t.threshold,
+       (SELECT count(*) FROM dz WHERE n > 10 AND z > t.threshold) AS flagged,
+       tot.total,
+       CASE WHEN tot.total > 0 THEN (SELECT count(*) FROM dz WHERE n > 10 AND z > t.threshold) / tot.total END AS rate
+FROM t, tot"""
+
+WITH_EVENT_ID_SQL = f"""WITH {QUOTE_EVENTS_CTE}
+SELECT id, price, event_ts, event_id FROM quote_events"""
+
+# Rolling (row-count) windows of the calibration reports.
+_ROLLING_CTES = f"""{QUOTE_EVENTS_CTE},
+rv AS (SELECT id, event_ts, event_id, percent_change_1h AS value,
+              CASE WHEN percent_change_1h IS NOT NULL AND NOT isnan(percent_change_1h) THEN 1 END AS ok
+       FROM quote_events)"""
+
+_ORDER = "PARTITION BY id ORDER BY event_ts NULLS LAST, event_id NULLS LAST, value NULLS LAST"
+
+
+def _rows(n: int) -> str:
+    return f"({_ORDER} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+ROLLING_VOLATILITY_SQL = f"""WITH {_ROLLING_CTES}
+SELECT id, event_ts, event_id, value,
+""" + ",\n".join(
+    f"  CASE WHEN count(ok) OVER {_rows(n)} = {n} THEN stddev_samp(value) OVER {_rows(n)} END AS vol_{n}"
+    for n in (6, 12, 18, 36, 72)) + "\nFROM rv"
+
+ROLLING_STATS_SQL = f"""WITH {_ROLLING_CTES}
+SELECT id, event_ts, event_id, value,
+  CASE WHEN count(ok) OVER {_rows(12)} = 12 THEN avg(value) OVER {_rows(12)} END AS rolling_mean,
+  CASE WHEN count(ok) OVER {_rows(12)} = 12 THEN stddev_samp(value) OVER {_rows(12)} END AS rolling_std
+FROM rv"""
+
+_ZSCORE_CTES = f"""{_ROLLING_CTES},
+rs AS (SELECT id, event_ts, event_id, value,
+  CASE WHEN count(ok) OVER {_rows(12)} = 12 THEN avg(value) OVER {_rows(12)} END AS m,
+  CASE WHEN count(ok) OVER {_rows(12)} = 12 THEN stddev_samp(value) OVER {_rows(12)} END AS s
+  FROM rv),
+rz AS (SELECT id, event_ts, event_id, value,
+              CASE WHEN s IS NOT NULL AND s <> 0 THEN (value - m) / s END AS zscore FROM rs)"""
+
+ROLLING_ZSCORE_SQL = f"""WITH {_ZSCORE_CTES}
+SELECT id, event_ts, event_id, value, zscore FROM rz"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_ZSCORE_CTES},
+t(threshold) AS (VALUES (2.0), (2.5), (3.0), (3.5))
+SELECT t.threshold, count(CASE WHEN abs(rz.zscore) > t.threshold THEN 1 END) AS flagged,
+       count(*) AS total,
+       CASE WHEN count(*) > 0 THEN count(CASE WHEN abs(rz.zscore) > t.threshold THEN 1 END) / count(*) END AS rate
+FROM t CROSS JOIN rz GROUP BY t.threshold"""
+
+Z_KURTOSIS_SQL = f"""WITH {_ZSCORE_CTES},
+k AS (SELECT count(zscore) AS n, avg(zscore) AS mu FROM rz),
+mm AS (SELECT k.n, avg(power(zscore - k.mu, 2)) AS m2, avg(power(zscore - k.mu, 4)) AS m4
+       FROM rz, k WHERE zscore IS NOT NULL GROUP BY k.n)
+SELECT k.n, CASE WHEN k.n > 0 AND mm.m2 > 0 THEN mm.m4 / (mm.m2 * mm.m2) - 3 END AS kurtosis
+FROM k LEFT JOIN mm ON true"""
+
+Z_HISTOGRAM_SQL = f"""WITH {_ZSCORE_CTES},
+v AS (SELECT zscore AS z FROM rz WHERE zscore IS NOT NULL),
+b0 AS (SELECT min(z) AS lo0, max(z) AS hi0 FROM v),
+b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0 WHERE lo0 IS NOT NULL),
+c AS (SELECT least(CAST(floor((v.z - b.lo) / (b.hi - b.lo) * 100) AS INTEGER) + 1, 100) AS bin,
+             count(*) AS cnt FROM v, b GROUP BY 1),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 101))
+SELECT g.bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 100 AS lower, b.lo + g.bin * (b.hi - b.lo) / 100 AS upper,
+       coalesce(c.cnt, 0) AS count
+FROM g CROSS JOIN b LEFT JOIN c ON g.bin = c.bin"""
+
+AUTOCORRELATION_SQL = f"""WITH {QUOTE_EVENTS_CTE},
+x AS (SELECT id, percent_change_1h AS x,
+             row_number() OVER (PARTITION BY id ORDER BY event_ts NULLS LAST, event_id NULLS LAST,
+                                percent_change_1h NULLS LAST) AS i
+      FROM quote_events WHERE percent_change_1h IS NOT NULL AND NOT isnan(percent_change_1h)),
+xs AS (SELECT id, count(*) AS n, avg(x) AS mu, min(x) = max(x) AS flat FROM x GROUP BY id),
+d AS (SELECT x.id, x.i, x.x - xs.mu AS d FROM x JOIN xs USING (id)),
+lags AS (SELECT CAST(range AS INTEGER) AS lag FROM range(0, 73)),
+prod AS (SELECT a.id, l.lag, sum(a.d * b.d) AS s FROM d a CROSS JOIN lags l
+         JOIN d b ON b.id = a.id AND b.i = a.i - l.lag GROUP BY a.id, l.lag),
+acf AS (SELECT prod.id, prod.lag, xs.n, xs.flat,
+               CASE WHEN NOT xs.flat THEN prod.s / p0.s END AS acf
+        FROM prod JOIN xs USING (id) JOIN prod p0 ON p0.id = prod.id AND p0.lag = 0
+        WHERE prod.lag <= xs.n - 1)
+SELECT id, lag, acf,
+       CASE WHEN flat THEN NULL WHEN lag = 0 THEN 0.0
+            ELSE 1.96 * sqrt((1 + 2 * coalesce(sum(CASE WHEN lag >= 1 THEN acf * acf END)
+                 OVER (PARTITION BY id ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n)
+       END AS band
+FROM acf"""
+
+METRIC_SERIES_SQL = """SELECT last_updated AS event_ts, percent_change_1h AS value
+FROM quote_snapshots WHERE symbol = 'KRN' ORDER BY event_ts NULLS LAST"""
+
+ORDER_SERIES_SQL = f"""WITH {QUOTE_EVENTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY id NULLS LAST, event_ts NULLS LAST, event_id NULLS LAST,
+                               percent_change_1h NULLS LAST, symbol NULLS LAST) AS INTEGER) AS position,
+       id, event_ts, event_id, symbol, price, percent_change_1h
+FROM quote_events
+ORDER BY position LIMIT 72"""
+
+# Dashboard filter with its test values: 5 to 20 March 2026, z >= 3.
+_FILTERED = """fa AS (SELECT * FROM alert_log WHERE z_score >= 3.0
+                AND event_dt BETWEEN DATE '2026-03-05' AND DATE '2026-03-20')"""
+_FIRST_SYMBOL = """fs AS (SELECT id, min(symbol) AS first_symbol FROM quote_snapshots
+               WHERE symbol IS NOT NULL AND id IS NOT NULL GROUP BY id)"""
+_TRIPLES = "sm AS (SELECT DISTINCT id, name, symbol FROM quote_snapshots WHERE id IS NOT NULL)"
+
+FILTER_ALERTS_SQL = f"WITH {_FILTERED} SELECT * FROM fa"
+TOTAL_ALERTS_SQL = f"WITH {_FILTERED} SELECT count(*) AS total_alerts FROM fa"
+MAX_Z_SCORE_SQL = f"WITH {_FILTERED} SELECT coalesce(max(z_score), 0.0) AS max_z_score FROM fa"
+KEYS_FLAGGED_SQL = f"WITH {_FILTERED} SELECT count(DISTINCT id) AS keys_flagged FROM fa"
+ALERTS_PER_DAY_SQL = f"WITH {_FILTERED} SELECT event_dt, count(*) AS alerts FROM fa GROUP BY event_dt"
+ALERT_BOUNDS_SQL = """SELECT min(event_dt) AS first_date, max(event_dt) AS last_date, max(z_score) AS max_z
+FROM alert_log"""
+
+_MOST = f"""{_FILTERED}, {_FIRST_SYMBOL},
+cnt AS (SELECT id, count(*) AS alerts FROM fa WHERE id IS NOT NULL GROUP BY id),
+best AS (SELECT id, alerts FROM cnt ORDER BY alerts DESC, id ASC LIMIT 1),
+one AS (SELECT 1 AS k),
+ma AS (SELECT CASE WHEN best.id IS NULL THEN '—' ELSE coalesce(fs.first_symbol, CAST(best.id AS VARCHAR)) END AS label,
+              best.id, coalesce(best.alerts, 0) AS alerts
+       FROM one LEFT JOIN best ON true LEFT JOIN fs ON fs.id = best.id)"""
+
+MOST_ALERTED_SQL = f"WITH {_MOST} SELECT label, id, alerts FROM ma"
+
+DASHBOARD_SUMMARY_SQL = f"""WITH {_MOST}
+SELECT (SELECT count(*) FROM fa) AS total_alerts, (SELECT label FROM ma) AS most_alerted,
+       (SELECT coalesce(max(z_score), 0.0) FROM fa) AS max_z_score,
+       (SELECT count(DISTINCT id) FROM fa) AS keys_flagged"""
+
+RECENT_ALERTS_SQL = f"""WITH {_FILTERED}, {_TRIPLES},
+j AS (SELECT fa.*, sm.name, sm.symbol FROM fa LEFT JOIN sm ON fa.id = sm.id),
+o AS (SELECT *, row_number() OVER (ORDER BY event_ts DESC NULLS FIRST, event_id ASC NULLS FIRST,
+                                   symbol ASC NULLS FIRST, name ASC NULLS FIRST,
+                                   curr_price ASC NULLS FIRST, mean ASC NULLS FIRST,
+                                   std ASC NULLS FIRST, z_score ASC NULLS FIRST) AS position FROM j)
+SELECT CAST(position AS INTEGER) AS position, event_ts AS time, symbol AS coin, name,
+       round_even(curr_price, 4) AS price_at_alert, round_even(mean, 4) AS window_mean,
+       round_even(std, 4) AS window_stddev, round_even(z_score, 4) AS z_score
+FROM o WHERE position <= 50"""
+
+SYMBOL_MAP_SQL = """SELECT DISTINCT id, name, symbol FROM quote_snapshots"""
+
+SYMBOL_CHOICES_SQL = """WITH s AS (SELECT DISTINCT symbol FROM quote_snapshots WHERE symbol IS NOT NULL),
+p AS (SELECT count(*) > 0 AS has FROM s WHERE symbol = 'KRN')
+SELECT symbol, CASE WHEN p.has THEN symbol = 'KRN' ELSE symbol = (SELECT min(symbol) FROM s) END AS is_default
+FROM s, p ORDER BY symbol"""
+
+LABEL_KEYS_SQL = f"""WITH {_FIRST_SYMBOL}
+SELECT a.alert_id, a.event_id, a.id, coalesce(fs.first_symbol, CAST(a.id AS VARCHAR)) AS label
+FROM alert_log a LEFT JOIN fs ON a.id = fs.id"""
+
+ALERTS_WITH_SYMBOLS_SQL = f"""WITH {_TRIPLES}
+SELECT a.*, sm.name, sm.symbol FROM alert_log a LEFT JOIN sm ON a.id = sm.id"""
+
+_COIN = "coin AS (SELECT min(id) AS id FROM quote_snapshots WHERE symbol = 'KRN')"
+
+SELECT_COIN_SQL = f"""WITH {QUOTE_EVENTS_CTE}, {_COIN}
+SELECT event_id, id, name, symbol, price, event_ts FROM quote_events
+WHERE id = (SELECT id FROM coin)"""
+
+PRICE_HISTORY_WITH_ALERTS_SQL = f"""WITH {QUOTE_EVENTS_CTE}, {_COIN}, {_FILTERED},
+h AS (SELECT event_id, event_ts, price FROM quote_events WHERE id = (SELECT id FROM coin)),
+m AS (SELECT event_id, curr_price AS alert_price, z_score, mean, std FROM fa
+      WHERE id = (SELECT id FROM coin))
+SELECT h.event_id, h.event_ts, h.price, m.alert_price, m.z_score, m.mean, m.std
+FROM h LEFT JOIN m ON h.event_id = m.event_id ORDER BY h.event_ts NULLS LAST"""
+
+PRICE_RANGE_SQL = """WITH p AS (SELECT id, min(price) AS price_min, max(price) AS price_max FROM quote_snapshots
+  WHERE id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) GROUP BY id),
+q AS (SELECT *, CASE WHEN price_max <> price_min THEN 0.3 * (price_max - price_min) ELSE 0.1 * price_min END AS pad FROM p)
+SELECT id, price_min, price_max, price_min - pad AS y_min, price_max + pad AS y_max FROM q"""
+
+ALERTS_WITH_EVENTS_SQL = f"""WITH {QUOTE_EVENTS_CTE}
+SELECT a.alert_id, a.event_id, a.id, a.event_ts, a.curr_price, a.z_score,
+       e.name, e.symbol, e.price, e.percent_change_1h
+FROM alert_log a LEFT JOIN quote_events e ON a.event_id = e.event_id"""
+
+_STRONGEST = """best AS (SELECT * EXCLUDE (r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY z_score DESC NULLS LAST, event_id ASC NULLS LAST) AS r
+  FROM {src}) WHERE r = 1)"""
+
+STRONGEST_ALERT_PER_KEY_SQL = "WITH " + _STRONGEST.format(src="alert_log") + " SELECT * FROM best"
+
+ALERTS_TO_REVIEW_SQL = f"""WITH {QUOTE_EVENTS_CTE},
+day AS (SELECT * FROM alert_log WHERE event_dt = DATE '2026-03-12'),
+""" + _STRONGEST.format(src="day") + """
+SELECT best.id, best.event_id, best.event_ts, best.curr_price, best.mean, best.std, best.z_score,
+       e.name, e.symbol, e.price
+FROM best LEFT JOIN quote_events e ON best.event_id = e.event_id
+ORDER BY best.id NULLS LAST, best.event_id NULLS LAST, e.name NULLS LAST, e.symbol NULLS LAST,
+         e.price NULLS LAST
+LIMIT 10"""
+
+ALERT_BANDS_SQL = """SELECT alert_id, event_id, mean - 2.5 * std AS band_lower, mean + 2.5 * std AS band_upper,
+       z_score > 2.5 AS is_anomaly, mean - 12.5 * std AS view_lower, mean + 12.5 * std AS view_upper
+FROM alert_log"""
+
+ROUND_STATS_SQL = """SELECT alert_id, round_even(curr_price, 4) AS curr_price, round_even(mean, 4) AS mean,
+       round_even(std, 4) AS std, round_even(z_score, 4) AS z_score FROM alert_log"""
+
+REPEATED_EVENTS_SQL = f"""WITH {QUOTE_EVENTS_CTE},
+g AS (SELECT event_id, count(*) AS copies, min(id) AS id, min(event_ts) AS event_ts,
+             count(DISTINCT (id, name, symbol, price, last_updated, volume_24h, volume_change_24h,
+                             percent_change_1h, percent_change_24h)) AS variants
+      FROM quote_events GROUP BY event_id)
+SELECT event_id, id, event_ts, copies, variants = 1 AS identical FROM g WHERE copies > 1"""
+
+LATE_QUOTES_SQL = f"""WITH {QUOTE_EVENTS_CTE},
+w AS (SELECT *, max(event_ts) OVER (ORDER BY polled_at RANGE BETWEEN UNBOUNDED PRECEDING
+                                     AND INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 3 HOUR AS watermark
+      FROM quote_events)
+SELECT id, event_id, event_ts, polled_at, watermark,
+       CAST(floor((epoch_us(watermark) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM w WHERE event_ts IS NOT NULL AND event_ts <= watermark"""
+
+ALERT_RATE_BY_DAY_SQL = f"""WITH {QUOTE_EVENTS_CTE},
+e AS (SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_dt, count(DISTINCT event_id) AS events
+      FROM quote_events WHERE event_ts IS NOT NULL GROUP BY 1),
+a AS (SELECT event_dt, count(DISTINCT event_id) AS alerts FROM alert_log WHERE event_dt IS NOT NULL GROUP BY 1)
+SELECT coalesce(e.event_dt, a.event_dt) AS event_dt, coalesce(e.events, 0) AS events,
+       coalesce(a.alerts, 0) AS alerts,
+       CASE WHEN coalesce(e.events, 0) > 0 THEN coalesce(a.alerts, 0) / e.events END AS rate
+FROM e FULL JOIN a ON e.event_dt = a.event_dt"""
+
+ORACLE_SQL: dict[str, str] = {
+    "trailing_zscore": TRAILING_ZSCORE_SQL,
+    "trailing_history": TRAILING_HISTORY_SQL,
+    "detect_alerts_batch": DETECT_ALERTS_SQL,
+    "detect_price_alerts": DETECT_PRICE_ALERTS_SQL,
+    "detector_threshold_sweep": DETECTOR_THRESHOLD_SWEEP_SQL,
+    "with_event_id": WITH_EVENT_ID_SQL,
+    "rolling_volatility": ROLLING_VOLATILITY_SQL,
+    "rolling_stats": ROLLING_STATS_SQL,
+    "rolling_zscore": ROLLING_ZSCORE_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "z_kurtosis": Z_KURTOSIS_SQL,
+    "z_histogram": Z_HISTOGRAM_SQL,
+    "autocorrelation": AUTOCORRELATION_SQL,
+    "metric_series": METRIC_SERIES_SQL,
+    "order_series": ORDER_SERIES_SQL,
+    "filter_alerts": FILTER_ALERTS_SQL,
+    "total_alerts": TOTAL_ALERTS_SQL,
+    "max_z_score": MAX_Z_SCORE_SQL,
+    "keys_flagged": KEYS_FLAGGED_SQL,
+    "alerts_per_day": ALERTS_PER_DAY_SQL,
+    "alert_bounds": ALERT_BOUNDS_SQL,
+    "most_alerted": MOST_ALERTED_SQL,
+    "dashboard_summary": DASHBOARD_SUMMARY_SQL,
+    "recent_alerts": RECENT_ALERTS_SQL,
+    "symbol_map": SYMBOL_MAP_SQL,
+    "symbol_choices": SYMBOL_CHOICES_SQL,
+    "label_keys": LABEL_KEYS_SQL,
+    "alerts_with_symbols": ALERTS_WITH_SYMBOLS_SQL,
+    "select_coin": SELECT_COIN_SQL,
+    "price_history_with_alerts": PRICE_HISTORY_WITH_ALERTS_SQL,
+    "price_range": PRICE_RANGE_SQL,
+    "alerts_with_events": ALERTS_WITH_EVENTS_SQL,
+    "strongest_alert_per_key": STRONGEST_ALERT_PER_KEY_SQL,
+    "alerts_to_review": ALERTS_TO_REVIEW_SQL,
+    "alert_bands": ALERT_BANDS_SQL,
+    "round_stats": ROUND_STATS_SQL,
+    "repeated_events": REPEATED_EVENTS_SQL,
+    "late_quotes": LATE_QUOTES_SQL,
+    "alert_rate_by_day": ALERT_RATE_BY_DAY_SQL,
+}
