@@ -23,6 +23,13 @@ from tickwatch.streaming.detector import detect_stream
 RAW_COLUMNS = ["topic", "partition", "offset", "event_id", "id", "name", "symbol", "price",
                "event_ts", "volume_24h", "volume_change_24h", "percent_change_1h",
                "percent_change_24h", "processing_time", "event_dt"]
+ALERT_DDL = ("id INT, event_id STRING, event_ts TIMESTAMP, curr_val DOUBLE, past_vals ARRAY<DOUBLE>, "
+             "column_name_for_val_tracked STRING, past_timestamps ARRAY<TIMESTAMP>, mean DOUBLE, "
+             "std DOUBLE, z_score DOUBLE, alert_id STRING, event_dt DATE")
+RAW_DDL = ("topic STRING, partition INT, offset BIGINT, event_id STRING, id INT, name STRING, "
+           "symbol STRING, price DOUBLE, event_ts TIMESTAMP, volume_24h DOUBLE, "
+           "volume_change_24h DOUBLE, percent_change_1h DOUBLE, percent_change_24h DOUBLE, "
+           "processing_time TIMESTAMP, event_dt DATE")
 LIVE_TRIGGER = {"processingTime": "1 minute"}
 REPLAY_TRIGGER = {"availableNow": True}
 
@@ -89,13 +96,18 @@ def run_queries(spark: SparkSession, source: DataFrame, out_root: str, checkpoin
     return [raw_q, alert_q]
 
 
+def read_sink(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read a file sink's committed output; an empty sink gives no rows."""
+    return spark.read.schema(ddl).parquet(path)
+
+
 def stream_raw_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the stored topic through the raw event sink and read the result back."""
     root = out or new_run_dir(spark, "stream-raw")
     q = start_raw_sink(stored_topic_stream(spark, data_dir), f"{root}/raw_output",
                        f"{root}/_checkpoints/raw", REPLAY_TRIGGER)
     await_all(spark, [q])
-    return spark.read.parquet(f"{root}/raw_output").select(*RAW_COLUMNS)
+    return read_sink(spark, f"{root}/raw_output", RAW_DDL).select(*RAW_COLUMNS)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, cfg: DetectorConfig = DetectorConfig(),
@@ -105,7 +117,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, cfg: DetectorConfig = Dete
     q = start_alert_sink(stored_topic_stream(spark, data_dir), f"{root}/alerts",
                          f"{root}/_checkpoints/alerts", cfg, REPLAY_TRIGGER)
     await_all(spark, [q])
-    return spark.read.parquet(f"{root}/alerts")
+    return read_sink(spark, f"{root}/alerts", ALERT_DDL)
 
 
 def run_detector(spark: SparkSession, data_dir: str, cfg: DetectorConfig | None = None,
@@ -116,4 +128,4 @@ def run_detector(spark: SparkSession, data_dir: str, cfg: DetectorConfig | None
     queries = run_queries(spark, stored_topic_stream(spark, data_dir), root,
                           f"{root}/_checkpoints", cfg, REPLAY_TRIGGER)
     await_all(spark, queries)
-    return spark.read.parquet(f"{root}/alerts")
+    return read_sink(spark, f"{root}/alerts", ALERT_DDL)
