@@ -18,7 +18,10 @@ def events(spark: SparkSession, rows) -> DataFrame:
     for r in rows:
         key, when, value = r[0], r[1], r[2]
         price = r[3] if len(r) > 3 else (value if value is not None else 1.0)
-        ts = when if isinstance(when, dt.datetime) else T0 + dt.timedelta(minutes=when)
+        if when is None or isinstance(when, dt.datetime):
+            ts = when
+        else:
+            ts = T0 + dt.timedelta(minutes=when)
         data.append((key, price, ts, value))
     df = spark.createDataFrame(data, EVENT_DDL)
     return df.withColumn("event_id", event_id_col("id", "price", "event_ts"))

@@ -23,15 +23,65 @@ QUANTILE_PROBS = (0.001, 0.01, 0.05, 0.5, 0.95, 0.99, 0.999)
 
 def event_order(key: str, metric: str, ts_col: str = "event_ts") -> Window:
     """Per-key processing order used by every rolling statistic."""
-    return Window.partitionBy(key).orderBy(
-        F.col(ts_col).asc_nulls_last(), F.col("event_id").asc_nulls_last(),
-        F.col(metric).asc_nulls_last())
+    return Window.partitionBy(key).orderBy(*_order_cols(metric, ts_col))
+
+
+def _order_cols(metric: str, ts_col: str = "event_ts") -> list[Column]:
+    return [F.col(ts_col).asc_nulls_last(), F.col("event_id").asc_nulls_last(),
+            F.col(metric).asc_nulls_last()]
 
 
 def _valid(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+# Rows of one key per slice of the row-count windows, and the time bucket width used
+# to number rows in parallel.
+SLICE_ROWS = 200_000
+POSITION_BUCKET_US = 24 * 3600 * 1_000_000
+
+
+def sliced_by_position(events: DataFrame, key: str, metric: str, context: int,
+                       ts_col: str = "event_ts", slice_rows: int | None = None,
+                       bucket_us: int | None = None) -> DataFrame:
+    """Cut each key's ordered rows into slices so a busy key spreads over many tasks.
+
+    Adds ``_pos`` (0-based position of the row in its key's order), ``_slice`` and
+    ``_own``. Rows are numbered inside (key, time bucket) groups and shifted by the
+    row counts of the key's earlier buckets (a small aggregate), so no task sees a
+    whole key. The last ``context`` rows of each slice are emitted once more into the
+    next slice with ``_own`` false, so a frame of up to ``context`` preceding rows is
+    complete. Windows then partition by (key, _slice) and order by _pos.
+    """
+    slice_rows = slice_rows or SLICE_ROWS
+    bucket_us = bucket_us or POSITION_BUCKET_US
+    if context >= slice_rows:
+        raise ValueError("slices must be longer than the context they carry")
+    ts_us = F.unix_micros(F.col(ts_col))
+    bucket = F.coalesce(((ts_us - F.pmod(ts_us, F.lit(bucket_us))) / F.lit(bucket_us)).cast("long"),
+                        F.lit(2 ** 62))  # NULL times sort last
+    rows = events.withColumn("_tb", bucket)
+    local = Window.partitionBy(key, "_tb").orderBy(*_order_cols(metric, ts_col))
+    rows = rows.withColumn("_local", F.row_number().over(local) - 1)
+    counts = rows.groupBy(key, "_tb").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per key and time bucket: bounded by keys x time span, not by row volume
+    before = Window.partitionBy(key).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col(key).alias("_k"), F.col("_tb").alias("_tb2"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = rows.join(offsets, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_tb") == F.col("_tb2")))
+    pos = (F.col("_offset") + F.col("_local")).cast("long")
+    joined = joined.withColumn("_pos", pos).drop("_k", "_tb2", "_offset", "_local", "_tb")
+    own_slice = (F.col("_pos") / F.lit(slice_rows)).cast("long")
+    tail = F.pmod(F.col("_pos"), F.lit(slice_rows)) >= slice_rows - context
+    targets = F.when(tail & F.lit(context > 0), F.array(own_slice, own_slice + 1)).otherwise(F.array(own_slice))
+    return (joined.select("*", F.posexplode(targets).alias("_p", "_slice"))
+            .withColumn("_own", F.col("_p") == 0).drop("_p"))
+
+
+def _slice_order(key: str) -> Window:
+    return Window.partitionBy(key, "_slice").orderBy("_pos")
+
+
 def _last_rows(order: Window, size: int) -> Window:
     return order.rowsBetween(1 - size, Window.currentRow)
 
@@ -42,7 +92,8 @@ def rolling_volatility(events: DataFrame, metric: str = "percent_change_1h",
 
     NULL until N rows exist, or when any of the N values is NULL or NaN.
     """
-    order = event_order(key, metric)
+    rows = sliced_by_position(events, key, metric, max(sizes) - 1)
+    order = _slice_order(key)
     value = F.col(metric)
     ok = F.when(_valid(value), 1)
     cols = []
@@ -50,20 +101,22 @@ def rolling_volatility(events: DataFrame, metric: str = "percent_change_1h",
         frame = _last_rows(order, n)
         full = F.count(ok).over(frame) == n
         cols.append(F.when(full, F.stddev_samp(value).over(frame)).alias(f"vol_{n}"))
-    return events.select(F.col(key), "event_ts", "event_id", value.alias("value"), *cols)
+    return (rows.select(F.col(key), "event_ts", "event_id", value.alias("value"), "_own", *cols)
+            .where(F.col("_own")).drop("_own"))
 
 
 def rolling_stats(events: DataFrame, metric: str = "percent_change_1h", size: int = 12,
                   key: str = "id") -> DataFrame:
     """rolling_mean and rolling_std (sample) over this row and the size - 1 before it."""
-    order = event_order(key, metric)
-    frame = _last_rows(order, size)
+    rows = sliced_by_position(events, key, metric, size - 1)
+    frame = _last_rows(_slice_order(key), size)
     value = F.col(metric)
     full = F.count(F.when(_valid(value), 1)).over(frame) == size
-    return events.select(
-        F.col(key), "event_ts", "event_id", value.alias("value"),
+    return rows.select(
+        F.col(key), "event_ts", "event_id", value.alias("value"), "_own",
         F.when(full, F.avg(value).over(frame)).alias("rolling_mean"),
-        F.when(full, F.stddev_samp(value).over(frame)).alias("rolling_std"))
+        F.when(full, F.stddev_samp(value).over(frame)).alias("rolling_std")
+    ).where(F.col("_own")).drop("_own")
 
 
 def rolling_zscore(events: DataFrame, metric: str = "percent_change_1h", size: int = 12,
@@ -157,12 +210,14 @@ def autocorrelation(events: DataFrame, metric: str = "percent_change_1h", max_la
     """
     value = F.col(metric)
     x = events.where(_valid(value)).select(F.col(key), "event_ts", "event_id", value.alias("x"))
-    order = event_order(key, "x")
-    whole = Window.partitionBy(key)
-    x = x.withColumn("d", F.col("x") - F.avg("x").over(whole))
+    means = x.groupBy(key).agg(F.avg("x").alias("_mu"))
+    x = x.join(means, key).withColumn("d", F.col("x") - F.col("_mu"))
+    x = sliced_by_position(x, key, "x", max_lag)
+    order = _slice_order(key)
     lagged = [F.lit(1.0) * F.col("d") * F.col("d")] + [
         F.col("d") * F.lag("d", k).over(order) for k in range(1, max_lag + 1)]
-    x = x.select(F.col(key), "x", *[c.alias(f"p{k}") for k, c in enumerate(lagged)])
+    x = x.select(F.col(key), "x", "_own", *[c.alias(f"p{k}") for k, c in enumerate(lagged)])
+    x = x.where(F.col("_own"))
     sums = x.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         (F.min("x") == F.max("x")).alias("flat"),
