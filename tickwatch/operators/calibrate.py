@@ -168,22 +168,36 @@ def histogram(scored: DataFrame, score_col: str = "zscore", bins: int = 100) ->
     """
     z = F.col(score_col)
     vals = scored.where(z.isNotNull()).select(z.alias("z"))
-    bounds = vals.agg(F.min("z").alias("lo"), F.max("z").alias("hi"))
-    lo_raw = bounds.select("lo").scalar()
-    hi_raw = bounds.select("hi").scalar()
-    lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
-    width = (hi - lo) / F.lit(bins)
-    b = F.least(F.floor((F.col("z") - lo) / (hi - lo) * F.lit(bins)).cast("int") + 1, F.lit(bins))
-    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    # one scalar subquery for both bounds, bound once in each expression below
+    bounds = vals.agg(F.struct(F.min("z").alias("lo"), F.max("z").alias("hi")).alias("b")).scalar()
+
+    def edges(b):
+        flat = b["lo"] == b["hi"]
+        return F.struct(F.when(flat, b["lo"] - 0.5).otherwise(b["lo"]).alias("lo"),
+                        F.when(flat, b["hi"] + 0.5).otherwise(b["hi"]).alias("hi"))
+
+    def bin_of(r):
+        raw = F.floor((F.col("z") - r["lo"]) / (r["hi"] - r["lo"]) * F.lit(bins)).cast("int") + 1
+        return F.least(raw, F.lit(bins))
+
+    def bin_edges(r):
+        width = (r["hi"] - r["lo"]) / F.lit(bins)
+        return F.struct((r["lo"] + (F.col("bin") - 1) * width).alias("lower"),
+                        (r["lo"] + F.col("bin") * width).alias("upper"),
+                        r["lo"].isNotNull().alias("any"))
+
+    # the subquery is projected once as a column and only that column is reused
+    ranged = vals.select("z", bounds.alias("b")).select("z", edges(F.col("b")).alias("r"))
+    counts = ranged.groupBy(bin_of(F.col("r")).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spark = scored.sparkSession
     # at most `bins` rows on each side: a bounded broadcast
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     joined = grid.join(F.broadcast(counts), "bin", "left")
-    return (joined.where(lo_raw.isNotNull())
-            .select("bin",
-                    (lo + (F.col("bin") - 1) * width).alias("lower"),
-                    (lo + F.col("bin") * width).alias("upper"),
+    framed = (joined.select("bin", "count", bounds.alias("b"))
+              .select("bin", "count", edges(F.col("b")).alias("r"))
+              .select("bin", "count", bin_edges(F.col("r")).alias("e")))
+    return (framed.where(F.col("e.any"))
+            .select("bin", "e.lower", "e.upper",
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
