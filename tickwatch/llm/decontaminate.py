@@ -228,7 +228,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules
     """
     spark = docs.sparkSession
     if "answer" not in items.columns:
-        cut = F.udf(split_item, "struct<question:string,answer:string>")
+        cut = F.udf(split_item, "struct<question:string,answer:string>", useArrow=False)
         items = items.where(F.length("text") > 0).select("item_id", cut("text").alias("t")).select(
             "item_id", "t.question", "t.answer")
     size = F.length("question") + F.length("answer")
