@@ -159,7 +159,11 @@ def alert_bounds(alerts: DataFrame) -> DataFrame:
 
 def recent_alerts(filtered: DataFrame, quotes: DataFrame, n: int = 50) -> DataFrame:
     """The n newest filtered alerts with coin symbol and name, rounded for display."""
-    joined = alerts_with_symbols(filtered, quotes)
+    # alerts of one event share their coin, so n alerts give at least the first n rows
+    newest = filtered.orderBy(
+        F.col("event_ts").desc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in ("event_id", "curr_price", "mean", "std", "z_score")]).limit(n)
+    joined = alerts_with_symbols(newest, quotes)
     keys = [F.col("event_ts").desc_nulls_first(), F.col("event_id").asc_nulls_first(),
             F.col("symbol").asc_nulls_first(), F.col("name").asc_nulls_first(),
             F.col("curr_price").asc_nulls_first(), F.col("mean").asc_nulls_first(),
@@ -183,3 +187,19 @@ def symbol_choices(quotes: DataFrame, preferred: str = "BTC") -> DataFrame:
     is_default = F.when(has_pref, F.col("symbol") == F.lit(preferred)).otherwise(
         F.col("symbol") == first)
     return symbols.select("symbol", is_default.alias("is_default")).orderBy("symbol")
+
+
+def hourly_price_bars(quotes: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Open, high, low and close per coin and hour of event time, with that hour's alerts.
+
+    Repeated polls without news count once. An hour needs a priced quote to have a row.
+    """
+    price = F.col("price")
+    priced = quotes.where(F.col("last_updated").isNotNull() & price.isNotNull() & ~F.isnan(price))
+    at = F.struct("last_updated", "polled_at", "price")
+    bars = priced.groupBy("id", F.date_trunc("hour", "last_updated").alias("hour")).agg(
+        F.min(at)["price"].alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max(at)["price"].alias("close"), F.count_distinct(F.struct("last_updated", "price")).alias("quotes"))
+    hits = alerts.groupBy("id", F.date_trunc("hour", "event_ts").alias("hour")).agg(
+        F.count_distinct("event_id").alias("alerts"))
+    return bars.join(hits, ["id", "hour"], "left").withColumn("alerts", F.coalesce("alerts", F.lit(0)))

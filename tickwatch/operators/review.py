@@ -32,7 +32,8 @@ def alerts_with_events(alerts: DataFrame, events: DataFrame) -> DataFrame:
 def alerts_to_review(alerts: DataFrame, events: DataFrame, day, n: int = 10) -> DataFrame:
     """One day's strongest alert per coin with its event, for the n lowest coin ids."""
     daily = alerts.where(F.col("event_dt") == F.to_date(F.lit(str(day))))
-    best = strongest_alert_per_key(daily)
+    # one row per coin is left, so the lowest ids can be taken before their events are looked up
+    best = strongest_alert_per_key(daily).orderBy(F.col("id").asc_nulls_last()).limit(n)
     ev = events.select("event_id", "name", "symbol", "price")
     joined = best.join(ev, "event_id", "left")
     keys = [F.col(c).asc_nulls_last() for c in ("id", "event_id", "name", "symbol", "price")]
@@ -84,7 +85,7 @@ def verify_alert_stats(alerts: DataFrame, rel: float = 1e-6) -> DataFrame:
     n = F.when(has, F.size("_vals")).cast("int")
     mean_calc = F.when(has, F.col("_s.mean"))
     std_calc = F.when(has, F.col("_s.std"))
-    z_calc = F.when(has, F.col("_s.z_score"))
+    z_calc = F.when(has & F.col("curr_price").isNotNull(), F.col("_s.z_score"))
     rows = rows.select("alert_id", "event_id", "mean", "std", "z_score", n.alias("n"),
                        mean_calc.alias("mean_calc"), std_calc.alias("std_calc"),
                        z_calc.alias("z_calc"))

@@ -91,3 +91,8 @@ def price_history_with_alerts(spark: SparkSession, data_dir: str, symbol: str =
 
 def price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_range(_quotes(spark, data_dir))
+
+
+def hourly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly price bars of all stored quotes, with the alerts of each hour."""
+    return reports.hourly_price_bars(_quotes(spark, data_dir), read_table(spark, data_dir, "alert_log"))

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwatch.functions.ids import with_event_date, with_processing_time
 from tickwatch.plans.warehouse import append_events, create_tables, write_raw_files
 from tickwatch.plans.workspace import database_for, new_run_dir
-from tickwatch.schemas import EVENT_FIELDS
+from tickwatch.schemas import CSV_TIME, EVENT_FIELDS, QUOTE_FIELDS, QUOTE_SCHEMA
 from tickwatch.sources import listings, messages
 from tickwatch.sources.tables import quote_events, read_table
 
 
+# Quotes are doubled, spaces kept, and empty text stands for NULL.
+ARCHIVE_CSV = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": "", "timestampFormat": CSV_TIME,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def flatten_listings(spark: SparkSession, data_dir: str, currency: str = "EUR") -> DataFrame:
     """Stored listing responses as quotes, measures in the euro conversion by default."""
     return listings.flatten_listings(read_table(spark, data_dir, "listing_responses"), currency)
@@ -46,3 +51,20 @@ def backfill_events(spark: SparkSession, data_dir: str, warehouse: str | None =
     if raw_csv_root:
         write_raw_files(written, raw_csv_root)
     return written
+
+
+def append_csv(quotes: DataFrame, folder: str) -> None:
+    """Append quotes to a folder of CSV files with a header. All text is kept as it is."""
+    (quotes.select(*[name for name, _ in QUOTE_FIELDS]).write.mode("append").options(**ARCHIVE_CSV)
+     .option("quoteAll", "true").csv(folder))
+
+
+def read_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(QUOTE_SCHEMA).options(**ARCHIVE_CSV).option("multiLine", "true").csv(folder)
+
+
+def append_quotes_csv(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Append the dollar quotes of all stored responses to a CSV archive and read it back."""
+    folder = archive or new_run_dir(spark, "quote-archive")
+    append_csv(flatten_listings(spark, data_dir, "USD"), folder)
+    return read_csv_archive(spark, folder)

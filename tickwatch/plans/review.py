@@ -73,7 +73,7 @@ def busiest_alert_day(landed: DataFrame) -> str | None:
 
 def review_set(raw: DataFrame, alerts: DataFrame, n: int = 10, t: float = REVIEW_T) -> DataFrame:
     """Each coin's strongest alert with its event, the n lowest ids, baselines with bands."""
-    best = review.strongest_alert_per_key(alerts)
+    best = review.strongest_alert_per_key(alerts).orderBy(F.col("id").asc_nulls_last()).limit(n)
     symbols = raw.select("event_id", "symbol")
     keys = [F.col(c).asc_nulls_last() for c in ("id", "event_id", "symbol")]
     top = best.join(symbols, "event_id", "left").orderBy(*keys).limit(n)

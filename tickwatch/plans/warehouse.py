@@ -1,16 +1,19 @@
-"""Warehouse tables of events and alerts, partitioned by event date.
+"""Warehouse tables of events and alerts, partitioned by event date and load.
 
 Tables are Parquet catalog tables at an explicit location, so their data outlives
 the session and any session can attach them again with ``create_tables``.
-Appends select the table's columns by name before inserting.
+Every load writes partitions of its own, so a load that is repeated after a failure
+replaces what it had written and never doubles a row.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.schemas import ALERT_FILE_FIELDS, EVENT_FIELDS, RAW_FILE_COLUMNS
+from tickwatch.schemas import ALERT_FILE_FIELDS, CSV_TIME, EVENT_FIELDS, RAW_FILE_COLUMNS
 
 EVENTS_TABLE = "raw_events"
 ALERTS_TABLE = "raw_alerts"
@@ -23,27 +26,55 @@ def _ddl(fields) -> str:
 def create_tables(spark: SparkSession, root: str, database: str = "tickwatch") -> None:
     """Create the database and both tables if absent, partitioned by event_dt."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{EVENTS_TABLE}` ({_ddl(EVENT_FIELDS)}) "
-              f"USING parquet PARTITIONED BY (event_dt) LOCATION '{root}/{EVENTS_TABLE}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{ALERTS_TABLE}` ({_ddl(ALERT_FILE_FIELDS)}) "
-              f"USING parquet PARTITIONED BY (event_dt) LOCATION '{root}/{ALERTS_TABLE}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{EVENTS_TABLE}` ({_ddl(EVENT_FIELDS)}, load_id STRING) "
+              f"USING parquet PARTITIONED BY (event_dt, load_id) LOCATION '{root}/{EVENTS_TABLE}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{ALERTS_TABLE}` ({_ddl(ALERT_FILE_FIELDS)}, load_id STRING) "
+              f"USING parquet PARTITIONED BY (event_dt, load_id) LOCATION '{root}/{ALERTS_TABLE}'")
+
 
+OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
 
-def _append(df: DataFrame, table: str, fields) -> None:
+
+def _append(df: DataFrame, table: str, fields, load_id: str | None) -> None:
     cols = [F.col(n).cast(t).alias(n) for n, t in fields]
-    df.select(*cols).write.mode("append").insertInto(table)
+    rows = df.select(*cols, F.lit(load_id or uuid.uuid4().hex).alias("load_id"))
+    before = df.sparkSession.conf.get(OVERWRITE)
+    df.sparkSession.conf.set(OVERWRITE, "dynamic")  # only this load's partitions are replaced
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        df.sparkSession.conf.set(OVERWRITE, before)
+
+
+def append_events(events: DataFrame, database: str = "tickwatch", load_id: str | None = None) -> None:
+    """Add events as one load; the same load_id again replaces its rows."""
+    _append(events, f"`{database}`.`{EVENTS_TABLE}`", EVENT_FIELDS, load_id)
+
+
+def append_alert_rows(alerts: DataFrame, database: str = "tickwatch", load_id: str | None = None) -> None:
+    """Add alerts as one load; the same load_id again replaces its rows."""
+    _append(alerts, f"`{database}`.`{ALERTS_TABLE}`", ALERT_FILE_FIELDS, load_id)
+
 
+def scan_events(spark: SparkSession, database: str = "tickwatch") -> DataFrame:
+    """The loaded events as the dashboard uses them, newest first."""
+    return spark.table(f"`{database}`.`{EVENTS_TABLE}`").select(
+        "event_id", "id", "name", "symbol", "price", "event_ts", "volume_24h", "event_dt").orderBy(
+        F.col("event_ts").desc_nulls_last())
 
-def append_events(events: DataFrame, database: str = "tickwatch") -> None:
-    _append(events, f"`{database}`.`{EVENTS_TABLE}`", EVENT_FIELDS)
 
+def scan_alerts(spark: SparkSession, database: str = "tickwatch") -> DataFrame:
+    """The loaded alerts as the dashboard uses them, newest first.
 
-def append_alert_rows(alerts: DataFrame, database: str = "tickwatch") -> None:
-    _append(alerts, f"`{database}`.`{ALERTS_TABLE}`", ALERT_FILE_FIELDS)
+    curr_price is the value that raised the alert, whichever detector version wrote it.
+    """
+    return spark.table(f"`{database}`.`{ALERTS_TABLE}`").select(
+        "alert_id", "event_id", "id", "event_ts", F.col("curr_val").alias("curr_price"), "mean", "std",
+        "z_score", "event_dt").orderBy(F.col("event_ts").desc_nulls_last())
 
 
 def write_raw_files(events: DataFrame, root: str) -> None:
     """Events as header CSV files under ``<root>/raw_output/event_dt=YYYY-MM-DD/``."""
     (events.select(*RAW_FILE_COLUMNS, "event_dt").repartition("event_dt")
-     .write.mode("append").option("header", "true").partitionBy("event_dt")
+     .write.mode("append").option("header", "true").option("timestampFormat", CSV_TIME).partitionBy("event_dt")
      .csv(f"{root}/raw_output"))

@@ -1,26 +1,22 @@
 """Where jobs keep their output and checkpoints.
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``.
-Only when the session names none (a local run or a test) is a folder created here
-and registered as the session's checkpoint folder.
+A session that names none needs one before it runs such a job, since a folder of one
+machine cannot be read by the others.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, created and registered locally when unset."""
+    """The session's checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tickwatch-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return root.rstrip("/")
 
 
@@ -36,10 +32,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts) if not parts[0].count("://") else "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))
-
-
 def database_for(root: str) -> str:
     """A catalog database name owned by one warehouse folder."""
     import hashlib

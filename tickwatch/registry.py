@@ -42,6 +42,7 @@ QUERIES = {
         "keys_flagged": dashboard.keys_flagged,
         "dashboard_summary": dashboard.dashboard_summary,
         "alerts_per_day": dashboard.alerts_per_day,
+        "hourly_price_bars": dashboard.hourly_price_bars,
         "alert_bounds": dashboard.alert_bounds,
         "recent_alerts": dashboard.recent_alerts,
         "symbol_map": dashboard.symbol_map,
@@ -58,8 +59,11 @@ QUERIES = {
         "encode_messages": ingest.encode_messages,
         "flatten_listings": ingest.flatten_listings,
         "backfill_events": ingest.backfill_events,
+        "append_quotes_csv": ingest.append_quotes_csv,
         "bulk_load_tables": loading.bulk_load_tables,
         "incremental_load_tables": loading.incremental_load_tables,
+        "scan_tables": loading.scan_tables,
+        "load_and_report": loading.load_and_report,
         "load_audit": loading.load_audit,
         "read_landed_files": loading.read_landed_files,
         "read_day": loading.read_day,

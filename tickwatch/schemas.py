@@ -100,3 +100,6 @@ LISTING_BODY = T.StructType([
         T.StructField("quote", T.MapType(T.StringType(), LISTING_QUOTE)),
     ]))),
 ])
+
+# Times in CSV files keep their microseconds.
+CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

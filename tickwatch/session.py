@@ -32,11 +32,3 @@ def build_session(app_name: str = "tickwatch", master: str | None = None,
 def ensure_utc(spark: SparkSession) -> None:
     """All event times are UTC; text rendering and date cuts depend on it."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()

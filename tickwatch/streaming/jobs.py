@@ -16,6 +16,7 @@ from tickwatch.config import DetectorConfig
 from tickwatch.functions.ids import with_event_date, with_processing_time
 from tickwatch.functions.history import history_to_text
 from tickwatch.plans.workspace import new_run_dir
+from tickwatch.schemas import CSV_TIME
 from tickwatch.sources.messages import decode_quotes
 from tickwatch.sources.tables import read_table
 from tickwatch.streaming.detector import detect_stream
@@ -54,7 +55,7 @@ def start_raw_sink(messages: DataFrame, path: str, checkpoint: str, trigger=None
               .option("checkpointLocation", checkpoint).partitionBy("event_dt")
               .trigger(**(trigger or LIVE_TRIGGER)))
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.option("header", "true").option("timestampFormat", CSV_TIME)
     return writer.start(path)
 
 
@@ -68,19 +69,24 @@ def start_alert_sink(messages: DataFrame, path: str, checkpoint: str, cfg: Detec
               .option("checkpointLocation", checkpoint).partitionBy("event_dt")
               .trigger(**(trigger or LIVE_TRIGGER)))
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.option("header", "true").option("timestampFormat", CSV_TIME)
     return writer.start(path)
 
 
+def _raise_failure(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        if not q.isActive and q.exception() is not None:
+            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+
+
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query ends; if one fails, stop the others and raise its error."""
     try:
         while any(q.isActive for q in queries):
             spark.streams.awaitAnyTermination()
             spark.streams.resetTerminated()
-            for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise RuntimeError(f"streaming query {q.name or q.id} failed") from None
+            _raise_failure(queries)
+        _raise_failure(queries)
     finally:
         for q in queries:
             if q.isActive:
