@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwatch.llm.quality import WHITE_SPACE
-from tickwatch.llm.shared import read_table, row_of, save_table
+from tickwatch.llm.shared import read_table, row_of, save_table, small
 
 BLOCKS = 1024
 PLAN_ROWS = 500_000  # a plan of at most this many rows (about 40 MB) is sent to all tasks
@@ -98,9 +98,7 @@ def mix(df: DataFrame, rules: MixRules = MixRules(), carry: list[str] | None = N
     rows = save_table(df.select(row_of(df, carry), source.alias("group"), place.alias("place"),
                                 F.greatest(tokens, F.lit(1)).cast("long").alias("tokens")), "mix-rows")
     sizes = save_table(rows.groupBy("group", "place").agg(F.sum("tokens").alias("tokens")), "mix-blocks")
-    plan = save_table(_plan(sizes, rules), "mix-plan")
-    if plan.count() <= PLAN_ROWS:
-        plan = F.broadcast(plan)
+    plan = small(save_table(_plan(sizes, rules), "mix-plan"), PLAN_ROWS)
     return rows.join(plan, ["group", "place"]).select(
         "row", "tokens", "pass", "position", "weight")
 

@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.components import connected_components
-from tickwatch.llm.shared import read_table, row_of, save_table
+from tickwatch.llm.shared import read_table, row_of, save_table, small
 from tickwatch.llm.tokens import ngram_hashes, text_bytes, word_hashes
 
 
+SMALL_ROWS = 2_000_000  # lists of up to this many texts (under 100 MB) are sent to all tasks
+
+
 @dataclass(frozen=True)
 class JaccardRules:
     words: int = 5
@@ -173,6 +176,11 @@ def near_duplicate_classes(df: DataFrame, rules: JaccardRules = JaccardRules())
     of other documents that are copies or similar enough, n_texts the number of different
     texts among the similar ones.
     """
+    return _classified(df, rules).select("doc_id", "class_id", "n_links", "n_texts")
+
+
+def _classified(df: DataFrame, rules: JaccardRules) -> DataFrame:
+    """The classes, with copy, the digest of the text."""
     docs = df.where(df["doc_id"].isNotNull()).select(
         df["doc_id"], F.unhex(F.md5(F.coalesce(df["text"], F.lit("")))).alias("copy"), df["text"])
     signed = save_table(docs.mapInArrow(
@@ -206,7 +214,7 @@ def near_duplicate_classes(df: DataFrame, rules: JaccardRules = JaccardRules())
                         F.greatest("block", "other").alias("high")))
     wanted = save_table(placed.select("copy").distinct().join(classes, "copy").select(
         "copy", F.col("first_id").alias("doc_id")), "bucket-texts")
-    texts = (docs.join(wanted, ["doc_id", "copy"], "left_semi").select("copy", "text")
+    texts = (docs.join(small(wanted, SMALL_ROWS), ["doc_id", "copy"], "left_semi").select("copy", "text")
              .mapInArrow(_gram_sets(rules), "copy binary, grams binary"))
     sets = save_table(texts.dropDuplicates(["copy"]), "gram-sets")
     checked = save_table(
@@ -223,17 +231,20 @@ def near_duplicate_classes(df: DataFrame, rules: JaccardRules = JaccardRules())
         "copy", F.coalesce("class_id", "first_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("texts", F.lit(0)).alias("n_texts"))
-    return signed.select("doc_id", "copy").join(save_table(per_text, "text-classes"), "copy").select(
-        "doc_id", "class_id", "n_links", "n_texts")
+    return signed.select("doc_id", "copy").join(save_table(per_text, "text-classes"), "copy")
 
 
 def keep_one_per_class(df: DataFrame, rules: JaccardRules = JaccardRules()) -> DataFrame:
     """df without near duplicates: of each class the document with the smallest id stays."""
-    classes = near_duplicate_classes(df, rules)
-    first = save_table(classes.where("doc_id = class_id").select("doc_id").distinct(), "kept")
-    rows = df.select(df["doc_id"].alias("key"), row_of(df))
-    kept = rows.join(first, rows["key"] == first["doc_id"], "left_semi").dropDuplicates(["key"])
-    return kept.unionAll(rows.where("key IS NULL")).select("row.*")
+    classes = save_table(_classified(df, rules), "classes")
+    key = ["doc_id", "copy"]
+    others = save_table(classes.where("doc_id <> class_id").select(*key).distinct(), "dropped")
+    repeated = save_table(classes.where("doc_id = class_id").groupBy(*key).count().where("count > 1")
+                          .drop("count"), "repeated")
+    rows = df.select(df["doc_id"], F.unhex(F.md5(F.coalesce(df["text"], F.lit("")))).alias("copy"), row_of(df))
+    rest = rows.join(small(others.unionAll(repeated), SMALL_ROWS), key, "left_anti")
+    once = rows.join(small(repeated, SMALL_ROWS), key, "left_semi").dropDuplicates(key)
+    return rest.unionAll(once).select("row.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,14 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, rows: int) -> DataFrame:
+    """df, a stored table, marked for broadcast if it has at most so many rows.
+
+    A larger table is joined by shuffle instead, which gives the same result.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value) with value computed once per row, however often body uses it."""
     return F.transform(F.array(value), body)[0]
