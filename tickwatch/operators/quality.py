@@ -71,3 +71,20 @@ def alert_rate_by_day(events: DataFrame, alerts: DataFrame) -> DataFrame:
     alerts_n = F.coalesce(F.col("alerts"), F.lit(0)).cast("long")
     return both.select("event_dt", events_n.alias("events"), alerts_n.alias("alerts"),
                        F.when(events_n > 0, alerts_n / events_n).alias("rate"))
+
+
+def reconcile_alerts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Alerts of a fresh detector run against stored ones, one row per event_id of either.
+
+    A load that ran twice shows in stored_rows and changes no status.
+    """
+    def side(alerts: DataFrame, name: str) -> DataFrame:
+        return alerts.groupBy("event_id").agg(F.count(F.lit(1)).alias(f"{name}_rows"), F.min("id").alias(f"{name}_id"),
+                                              F.max("z_score").alias(f"{name}_z"))
+
+    both = side(fresh, "fresh").join(side(stored, "stored"), "event_id", "full")
+    status = F.when(F.col("stored_rows").isNull(), "missing").when(F.col("fresh_rows").isNull(), "unexplained") \
+        .otherwise("agreed")
+    return both.select("event_id", F.coalesce("fresh_id", "stored_id").alias("id"), status.alias("status"),
+                       F.coalesce("fresh_rows", F.lit(0)).alias("fresh_rows"),
+                       F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), "fresh_z", "stored_z")

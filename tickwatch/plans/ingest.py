@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwatch.functions.ids import with_event_date, with_processing_time
@@ -68,3 +70,18 @@ def append_quotes_csv(spark: SparkSession, data_dir: str, archive: str | None =
     folder = archive or new_run_dir(spark, "quote-archive")
     append_csv(flatten_listings(spark, data_dir, "USD"), folder)
     return read_csv_archive(spark, folder)
+
+
+def quarantine_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Set aside the stored messages that the detector cannot use, each with its reason.
+
+    They are added to the folder quarantine under out, and all others, as typed events, to
+    the folder events. Returns the messages that this run set aside, bytes unchanged.
+    """
+    root, load = out or new_run_dir(spark, "messages"), f"load_id={uuid.uuid4().hex}"
+    checked = messages.with_fault(read_table(spark, data_dir, "quote_messages"))
+    bad = checked.where("reason IS NOT NULL").select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "reason")
+    bad.write.parquet(f"{root}/quarantine/{load}")
+    messages.decode_quotes(checked.where("reason IS NULL")).write.parquet(f"{root}/events/{load}")
+    return spark.read.schema(bad.schema).parquet(f"{root}/quarantine/{load}")

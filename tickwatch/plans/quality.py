@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwatch.operators import quality
+from tickwatch.config import PRICE_DETECTOR, DetectorConfig
+from tickwatch.operators import episodes, quality
+from tickwatch.operators.detect import detect_alerts
 from tickwatch.sources.tables import quote_events, read_table
 
 
@@ -20,3 +22,15 @@ def late_quotes(spark: SparkSession, data_dir: str, delay_seconds: int = 3 * 360
 def alert_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     events = quote_events(read_table(spark, data_dir, "quote_snapshots"))
     return quality.alert_rate_by_day(events, read_table(spark, data_dir, "alert_log"))
+
+
+def reconcile_alerts(spark: SparkSession, data_dir: str, cfg: DetectorConfig = PRICE_DETECTOR) -> DataFrame:
+    """The stored alerts against a new run of the price detector that should have raised them."""
+    fresh = detect_alerts(quote_events(read_table(spark, data_dir, "quote_snapshots")), cfg)
+    return quality.reconcile_alerts(fresh, read_table(spark, data_dir, "alert_log"))
+
+
+def alert_episodes(spark: SparkSession, data_dir: str, cfg: DetectorConfig = DetectorConfig()) -> DataFrame:
+    """Episodes of successive alerts, to tell moves of the whole market from those of one coin."""
+    alerts = detect_alerts(quote_events(read_table(spark, data_dir, "quote_snapshots")), cfg)
+    return episodes.alert_episodes(alerts, cfg.window_us)

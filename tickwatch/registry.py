@@ -6,7 +6,7 @@ Used by the command line (``python -m tickwatch NAME DATA_DIR``) and the tests.
 from __future__ import annotations
 
 from tickwatch.plans import (calibration, dashboard, detection, ingest, loading, quality,
-                             review)
+                             repair, review)
 from tickwatch.streaming import jobs as streaming
 
 QUERIES = {
@@ -60,6 +60,7 @@ QUERIES = {
         "flatten_listings": ingest.flatten_listings,
         "backfill_events": ingest.backfill_events,
         "append_quotes_csv": ingest.append_quotes_csv,
+        "quarantine_messages": ingest.quarantine_messages,
         "bulk_load_tables": loading.bulk_load_tables,
         "incremental_load_tables": loading.incremental_load_tables,
         "scan_tables": loading.scan_tables,
@@ -71,6 +72,9 @@ QUERIES = {
         "alert_rate_by_day": quality.alert_rate_by_day,
         "repeated_events": quality.repeated_events,
         "late_quotes": quality.late_quotes,
+        "reconcile_alerts": quality.reconcile_alerts,
+        "alert_episodes": quality.alert_episodes,
+        "repair_alert_log": repair.repair_alert_log,
         "stream_raw_events": streaming.stream_raw_events,
         "stream_alerts": streaming.stream_alerts,
         "run_detector": streaming.run_detector,

@@ -33,6 +33,21 @@ def decode_quotes(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     return out.withColumn("event_id", event_id_col("id", "price", "event_ts"))
 
 
+def with_fault(messages: DataFrame, metric: str = "percent_change_1h") -> DataFrame:
+    """messages with reason: why the detector cannot use a message, NULL if it can."""
+    text = F.col("value").cast("string")
+    quote = F.from_json(text, QUOTE_SCHEMA, JSON_OPTIONS)
+    # read as the only element of a list, so that anything after the object shows
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    whole = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull() & text.rlike(r"\}\s*\z")
+    return messages.withColumn(
+        "reason", F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "no value")
+        .when(~F.coalesce(whole, F.lit(False)), "unreadable")
+        .when(quote["id"].isNull(), "no id")
+        .when(quote["last_updated"].isNull(), "no event time")
+        .when(quote[metric].isNull() | F.isnan(quote[metric]), "no metric"))
+
+
 def message_key(symbol: Column) -> Column:
     """Topic key: the symbol's UTF-8 bytes, NULL when missing or empty."""
     return F.nullif(symbol, F.lit("")).cast("binary")
