@@ -84,19 +84,21 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     Within a conversation, messages sorted by depth and sent come in the order of replies.
     """
     linked = save_table(find_parents(messages), "replies")
-    # each round doubles the number of replies a message has been followed back
-    steps = save_table(linked.select("message_id", F.coalesce("parent", "message_id").alias("top"),
-                                     F.col("parent").isNotNull().cast("long").alias("depth")), "steps")
-    while True:
-        above = steps.select(F.col("message_id").alias("top"), F.col("top").alias("higher"),
-                             F.col("depth").alias("more")).where("more > 0")
-        joined = save_table(steps.join(above, "top", "left").select(
+    # each round doubles the number of replies a message has been followed back; messages
+    # that have reached the first one are only looked up from then on
+    moving = linked.where("parent IS NOT NULL").select(
+        "message_id", F.col("parent").alias("top"), F.lit(1).cast("long").alias("depth"))
+    done = linked.where("parent IS NULL").select(
+        "message_id", F.col("message_id").alias("top"), F.lit(0).cast("long").alias("depth"))
+    while not moving.isEmpty():
+        above = moving.unionAll(done.where("depth > 0")).select(
+            F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
+        joined = save_table(moving.join(above, "top", "left").select(
             "message_id", F.coalesce("higher", "top").alias("top"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("higher").isNotNull().alias("moved")), "steps")
-        steps = joined.drop("moved")
-        if joined.where("moved").isEmpty():
-            break
-    return linked.join(steps, "message_id").select(
+        moving = joined.where("moved").drop("moved")
+        done = done.unionAll(joined.where("NOT moved").drop("moved"))
+    return linked.join(done, "message_id").select(
         "message_id", F.col("top").alias("conversation"), "depth", "parent", "sent",
         F.col("own").alias("text"))
