@@ -14,7 +14,7 @@ from tickwatch.operators import calibrate
 @pytest.fixture
 def tiny_slices(monkeypatch):
     monkeypatch.setattr(calibrate, "SLICE_ROWS", 80)
-    monkeypatch.setattr(calibrate, "POSITION_BUCKET_US", 3600 * 1_000_000)
+    monkeypatch.setattr(calibrate, "RANGES", 7)
 
 
 def sample(spark, seed=5):
@@ -64,7 +64,7 @@ def test_autocorrelation_same_with_and_without_slices(spark, monkeypatch):
     df = sample(spark, 9)
     whole = {(r.id, r.lag): (r.acf, r.band) for r in calibrate.autocorrelation(df, max_lag=12).collect()}
     monkeypatch.setattr(calibrate, "SLICE_ROWS", 30)
-    monkeypatch.setattr(calibrate, "POSITION_BUCKET_US", 3600 * 1_000_000)
+    monkeypatch.setattr(calibrate, "RANGES", 7)
     sliced = {(r.id, r.lag): (r.acf, r.band) for r in calibrate.autocorrelation(df, max_lag=12).collect()}
     assert whole.keys() == sliced.keys()
     for k, (a, b) in whole.items():

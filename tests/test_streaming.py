@@ -4,12 +4,15 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0
 from tickwatch.config import DetectorConfig
 from tickwatch.operators.detect import detect_alerts
 from tickwatch.sources.messages import decode_quotes, encode_messages
+from tickwatch.streaming.detector import score_rows
 from tickwatch.streaming.jobs import ALERT_DDL, await_all, read_sink, start_alert_sink, start_raw_sink
 
 REPLAY = {"availableNow": True}
@@ -120,3 +123,50 @@ def test_bad_messages_are_raw_rows_only(spark, tmp_path):
     assert raw.where(F.col("event_id") == empty_hash).count() == 2
     alerts = run_alerts(spark, src, str(tmp_path / "alerts"), DetectorConfig(min_data_points=0, min_z_score=-1.0))
     assert alerts.count() == 0
+
+
+def test_an_idle_coin_expires_and_warms_up_again(spark, tmp_path):
+    cfg = DetectorConfig(min_data_points=1, min_z_score=-1.0, window_size_hours=24.0, timeout_hours=1.0)
+    src = str(tmp_path / "src")
+    write_batch(spark, src, 0, [(1, 0, 1.0), (1, 5, 2.0), (1, 10, 3.0)])
+    write_batch(spark, src, 1, [(2, 600, 1.0)])
+    write_batch(spark, src, 2, [(2, 601, 1.0)])  # the watermark now lies past coin 1's timeout
+    write_batch(spark, src, 3, [(1, 610, 1.0), (1, 611, 2.0), (1, 612, 3.0)])
+    alerts = run_alerts(spark, src, str(tmp_path / "alerts"), cfg).where("id = 1").collect()
+    assert {(r.event_ts - T0).seconds // 60: len(r.past_vals) for r in alerts} == {10: 2, 612: 2}
+
+
+def test_scores_match_a_row_by_row_reading():
+    rnd = random.Random(11)
+    for trial in range(60):
+        cfg = DetectorConfig(min_data_points=rnd.choice([0, 2, 5]), min_z_score=rnd.choice([-1.0, 0.5, 1.5]))
+        def value():
+            return rnd.choice([1.0, 1.0, 1e9, rnd.gauss(0, 1)]) if trial % 2 else rnd.choice([0.1, 0.1, 0.1, 0.3])
+        hist = [(rnd.randrange(0, 9) * 600_000_000, value()) for _ in range(rnd.choice([0, 3, 12]))]
+        new = sorted((rnd.randrange(3, 20) * 600_000_000, f"e{i}", value()) for i in range(25))
+        frame = pd.DataFrame({"event_ts": pd.to_datetime([t for t, _, _ in new], unit="us"),
+                              "event_id": [e for _, e, _ in new], "value": [v for _, _, v in new]})
+        alerts, times, values = score_rows([t for t, _ in hist], [v for _, v in hist], frame, cfg)
+        past, expected = sorted(hist, key=lambda p: p[0]), []
+        for t, name, x in new:
+            past = [p for p in past if t - p[0] <= cfg.window_us]
+            if len(past) > cfg.min_data_points:
+                base = pd.Series([v for _, v in past])
+                std = 0.0 if base.nunique() == 1 else base.std(ddof=0)
+                z = abs(x - base.mean()) / std if std else 0.0
+                if z > cfg.min_z_score:
+                    expected.append((name, base.tolist(), pytest.approx(z, rel=1e-6)))
+            past.append((t, x))
+        assert [(a[0], a[3], a[7]) for a in alerts] == expected
+        assert list(zip(times.tolist(), values.tolist())) == past
+
+
+def test_a_query_that_failed_early_is_reported(spark):
+    class Failed:
+        isActive, name = False, "alerts"
+
+        def exception(self):
+            return "no such topic"
+
+    with pytest.raises(RuntimeError, match="no such topic"):
+        await_all(spark, [Failed()])

@@ -16,18 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwatch.plans.workspace import save_table
+
 VOL_SIZES = (6, 12, 18, 36, 72)
 SWEEP_THRESHOLDS = (2.0, 2.5, 3.0, 3.5)
 QUANTILE_PROBS = (0.001, 0.01, 0.05, 0.5, 0.95, 0.99, 0.999)
 
 
-def event_order(key: str, metric: str, ts_col: str = "event_ts") -> Window:
-    """Per-key processing order used by every rolling statistic."""
-    return Window.partitionBy(key).orderBy(*_order_cols(metric, ts_col))
-
-
-def _order_cols(metric: str, ts_col: str = "event_ts") -> list[Column]:
-    return [F.col(ts_col).asc_nulls_last(), F.col("event_id").asc_nulls_last(),
+def _order_cols(metric: str) -> list[Column]:
+    """Order of a key's rows in every rolling statistic."""
+    return [F.col("event_ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(),
             F.col(metric).asc_nulls_last()]
 
 
@@ -35,46 +33,47 @@ def _valid(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-# Rows of one key per slice of the row-count windows, and the time bucket width used
-# to number rows in parallel.
-SLICE_ROWS = 200_000
-POSITION_BUCKET_US = 24 * 3600 * 1_000_000
+SLICE_ROWS = 200_000  # rows of one key per slice of the row-count windows
+RANGES: int | None = None  # tasks that put the rows in order; by default Spark decides by volume
 
 
-def sliced_by_position(events: DataFrame, key: str, metric: str, context: int,
-                       ts_col: str = "event_ts", slice_rows: int | None = None,
-                       bucket_us: int | None = None) -> DataFrame:
+def _numbered(rows: DataFrame, key: str, metric: str) -> DataFrame:
+    """Adds _pos, the 0-based position of a row in its key's order.
+
+    The rows are dealt to tasks by ranges of key and order, so that a busy key is spread
+    by its volume, and stored in that order. A row's place in its task, shifted by what the
+    key has in earlier tasks, is its position. There is one shift per key and task.
+    """
+    order = [F.col(key).asc_nulls_first(), *_order_cols(metric)]
+    dealt = rows.repartitionByRange(RANGES, *order) if RANGES else rows.repartitionByRange(*order)
+    stored = save_table(dealt.sortWithinPartitions(*order)
+                        .withColumn("_row", F.monotonically_increasing_id()), "ordered-rows")
+    task = F.shiftright("_row", 33)  # the upper bits of the row number
+    before = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = save_table(
+        stored.groupBy(key, task.alias("_task")).agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("first"))
+        .select(F.col(key).alias("_k"), "_task",
+                (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("_shift")), "row-shifts")
+    return (stored.join(shifts, F.col(key).eqNullSafe(F.col("_k")) & (task == F.col("_task")))
+            .withColumn("_pos", F.col("_row") + F.col("_shift")).drop("_k", "_task", "_row", "_shift"))
+
+
+def sliced_by_position(events: DataFrame, key: str, metric: str, context: int, carry: Sequence[str] = ()) -> DataFrame:
     """Cut each key's ordered rows into slices so a busy key spreads over many tasks.
 
-    Adds ``_pos`` (0-based position of the row in its key's order), ``_slice`` and
-    ``_own``. Rows are numbered inside (key, time bucket) groups and shifted by the
-    row counts of the key's earlier buckets (a small aggregate), so no task sees a
-    whole key. The last ``context`` rows of each slice are emitted once more into the
-    next slice with ``_own`` false, so a frame of up to ``context`` preceding rows is
-    complete. Windows then partition by (key, _slice) and order by _pos.
+    Keeps key, event_ts, event_id, metric and the carried columns, and adds ``_pos``,
+    ``_slice`` and ``_own``. The last ``context`` rows of each slice are emitted once more
+    into the next slice with ``_own`` false, so a frame of up to ``context`` preceding rows
+    is complete. Windows then partition by (key, _slice) and order by _pos.
     """
-    slice_rows = slice_rows or SLICE_ROWS
-    bucket_us = bucket_us or POSITION_BUCKET_US
-    if context >= slice_rows:
+    if context >= SLICE_ROWS:
         raise ValueError("slices must be longer than the context they carry")
-    ts_us = F.unix_micros(F.col(ts_col))
-    bucket = F.coalesce(((ts_us - F.pmod(ts_us, F.lit(bucket_us))) / F.lit(bucket_us)).cast("long"),
-                        F.lit(2 ** 62))  # NULL times sort last
-    rows = events.withColumn("_tb", bucket)
-    local = Window.partitionBy(key, "_tb").orderBy(*_order_cols(metric, ts_col))
-    rows = rows.withColumn("_local", F.row_number().over(local) - 1)
-    counts = rows.groupBy(key, "_tb").agg(F.count(F.lit(1)).alias("_n"))
-    # one row per key and time bucket: bounded by keys x time span, not by row volume
-    before = Window.partitionBy(key).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col(key).alias("_k"), F.col("_tb").alias("_tb2"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = rows.join(offsets, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_tb") == F.col("_tb2")))
-    pos = (F.col("_offset") + F.col("_local")).cast("long")
-    joined = joined.withColumn("_pos", pos).drop("_k", "_tb2", "_offset", "_local", "_tb")
-    own_slice = (F.col("_pos") / F.lit(slice_rows)).cast("long")
-    tail = F.pmod(F.col("_pos"), F.lit(slice_rows)) >= slice_rows - context
+    needed = dict.fromkeys([key, "event_ts", "event_id", metric, *carry])
+    rows = _numbered(events.select(*needed), key, metric)
+    own_slice = F.floor(F.col("_pos") / SLICE_ROWS)
+    tail = F.pmod(F.col("_pos"), F.lit(SLICE_ROWS)) >= SLICE_ROWS - context
     targets = F.when(tail & F.lit(context > 0), F.array(own_slice, own_slice + 1)).otherwise(F.array(own_slice))
-    return (joined.select("*", F.posexplode(targets).alias("_p", "_slice"))
+    return (rows.select("*", F.posexplode(targets).alias("_p", "_slice"))
             .withColumn("_own", F.col("_p") == 0).drop("_p"))
 
 
@@ -226,7 +225,7 @@ def autocorrelation(events: DataFrame, metric: str = "percent_change_1h", max_la
     x = events.where(_valid(value)).select(F.col(key), "event_ts", "event_id", value.alias("x"))
     means = x.groupBy(key).agg(F.avg("x").alias("_mu"))
     x = x.join(means, key).withColumn("d", F.col("x") - F.col("_mu"))
-    x = sliced_by_position(x, key, "x", max_lag)
+    x = sliced_by_position(x, key, "x", max_lag, carry=["d"])
     order = _slice_order(key)
     lagged = [F.lit(1.0) * F.col("d") * F.col("d")] + [
         F.col("d") * F.lag("d", k).over(order) for k in range(1, max_lag + 1)]

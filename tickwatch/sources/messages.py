@@ -78,9 +78,14 @@ def kafka_options(servers: str, topic: str, username: str | None = None,
 
 
 def kafka_source(spark: SparkSession, servers: str, topic: str, username: str | None = None,
-                 password: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
-    """Subscribe to the quote topic from the earliest offset (needs the Kafka connector)."""
-    reader = spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
+                 password: str | None = None, starting_offsets: str = "earliest",
+                 max_offsets: int = 5_000_000) -> DataFrame:
+    """Subscribe to the quote topic from the earliest offset (needs the Kafka connector).
+
+    A micro-batch takes at most max_offsets messages, so a backlog is worked off in parts.
+    """
+    reader = (spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
+              .option("maxOffsetsPerTrigger", max_offsets))
     for k, v in kafka_options(servers, topic, username, password).items():
         reader = reader.option(k, v)
     return reader.load()

@@ -42,30 +42,50 @@ def _micros(ts: pd.Series) -> np.ndarray:
 
 
 def score_rows(hist_ts: list, hist_vals: list, rows: pd.DataFrame, cfg: DetectorConfig):
-    """Score sorted rows against a history; returns alerts and the updated history."""
+    """Score sorted rows against a history; returns alerts and the updated history.
+
+    A row's baseline is the end of the history and the rows right before it, so running
+    sums score all rows at once. Likely alerts are then scored from their listed baseline.
+    """
     window, min_points, min_z = cfg.window_us, cfg.min_data_points, cfg.min_z_score
     ts_us = _micros(rows["event_ts"])
-    vals = rows["value"].to_numpy(dtype="float64")
-    eids = rows["event_id"].to_numpy()
-    h_ts = np.asarray(hist_ts, dtype="int64")
-    h_v = np.asarray(hist_vals, dtype="float64")
+    order = np.argsort(np.asarray(hist_ts, dtype="int64"), kind="stable")
+    h_ts = np.asarray(hist_ts, dtype="int64")[order]
+    size = len(h_ts)
+    times = np.concatenate([h_ts, ts_us])
+    values = np.concatenate([np.asarray(hist_vals, dtype="float64")[order],
+                             rows["value"].to_numpy(dtype="float64")])
+    at = size + np.arange(len(ts_us))
+    old = np.searchsorted(h_ts, ts_us - window)  # the baseline is old..size and new..at
+    new = size + np.searchsorted(ts_us, ts_us - window)
+    n = size - old + at - new
+
+    # where the run of equal values that ends at a place began
+    changed = np.concatenate([[False], values[1:] != values[:-1]])
+    run = np.maximum.accumulate(np.where(changed, np.arange(len(values)), 0))
+    no_old, no_new = old == size, new == at
+    flat = ((no_old | (run[size - 1] <= old)) & (no_new | (run[at - 1] <= new))
+            & (no_old | no_new | (values[size - 1] == values[at - 1])))
+
+    with np.errstate(all="ignore"):
+        centred = values - values.mean()
+        sums, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (centred, centred ** 2))
+        mean, square = ((s[size] - s[old] + s[at] - s[new]) / n for s in (sums, squares))
+        var = square - mean ** 2
+        precise = var * n > 1e-9 * squares[-1]
+        likely = ~precise | (np.abs(centred[at] - mean) / np.sqrt(var) > min_z - 1e-3 * max(1.0, abs(min_z)))
     alerts = []
-    for t, x, eid in zip(ts_us, vals, eids):
-        keep = (t - h_ts) <= window
-        h_ts, h_v = h_ts[keep], h_v[keep]
-        n = len(h_v)
-        if n > min_points:
-            mean = float(np.sum(h_v)) / n
-            if h_v.min() == h_v.max():
-                std = 0.0
-            else:
-                std = float(np.sqrt(np.sum((h_v - mean) ** 2) / n))
-            z = abs(x - mean) / std if std > 0 else 0.0
-            if z > min_z:
-                alerts.append((eid, int(t), float(x), h_v.tolist(), h_ts.tolist(), mean, std, z))
-        h_ts = np.append(h_ts, t)
-        h_v = np.append(h_v, x)
-    return alerts, h_ts, h_v
+    for i in np.flatnonzero((n > min_points) & np.where(flat, 0.0 > min_z, likely)):
+        past = np.r_[old[i]:size, new[i]:at[i]]
+        base, x = values[past], values[at[i]]
+        mean = float(np.sum(base)) / len(base)
+        std = 0.0 if flat[i] else float(np.sqrt(np.sum((base - mean) ** 2) / len(base)))
+        z = abs(x - mean) / std if std > 0 else 0.0
+        if z > min_z:
+            alerts.append((rows["event_id"].iloc[i], int(ts_us[i]), float(x), base.tolist(),
+                           times[past].tolist(), mean, std, z))
+    keep = times >= ts_us[-1] - window
+    return alerts, times[keep], values[keep]
 
 
 def make_state_function(cfg: DetectorConfig):

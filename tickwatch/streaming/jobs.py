@@ -42,6 +42,24 @@ def stored_topic_stream(spark: SparkSession, data_dir: str, table: str = "quote_
             .option("maxFilesPerTrigger", 1).parquet(data_dir))
 
 
+def replayed_topic_stream(spark: SparkSession, data_dir: str, steps: int = 4, files: int = 2) -> DataFrame:
+    """The stored topic as a stream of several micro-batches, in order of arrival.
+
+    The messages are written in steps, each an equal part of the time covered, and read
+    step by step, so that watermark, late rows and idle coins act as on the live topic.
+    """
+    messages, folder = read_table(spark, data_dir, "quote_messages"), new_run_dir(spark, "topic")
+    span = messages.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    low, high = (v or 0 for v in span)
+    width = (high - low) // steps + 1
+    for k in range(steps):
+        begin, end = (F.timestamp_micros(F.lit(low + width * i)) for i in (k, k + 1))
+        (messages.where((F.col("timestamp") >= begin) & (F.col("timestamp") < end))
+         .repartition(files).write.parquet(f"{folder}/step-{k}"))
+    return (spark.readStream.schema(messages.schema).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", files).parquet(folder))
+
+
 def raw_events(messages: DataFrame) -> DataFrame:
     """Every message as an event: decoded quote, id hash, batch time and event date."""
     decoded = decode_quotes(messages)
@@ -120,7 +138,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, cfg: DetectorConfig = Dete
                   out: str | None = None) -> DataFrame:
     """Replay the stored topic through the stateful detector and read the alerts back."""
     root = out or new_run_dir(spark, "stream-alerts")
-    q = start_alert_sink(stored_topic_stream(spark, data_dir), f"{root}/alerts",
+    q = start_alert_sink(replayed_topic_stream(spark, data_dir), f"{root}/alerts",
                          f"{root}/_checkpoints/alerts", cfg, REPLAY_TRIGGER)
     await_all(spark, [q])
     return read_sink(spark, f"{root}/alerts", ALERT_DDL)
@@ -131,7 +149,7 @@ def run_detector(spark: SparkSession, data_dir: str, cfg: DetectorConfig | None
     """Run both queries over the stored topic with settings from the environment."""
     cfg = cfg or DetectorConfig.from_env()
     root = out or new_run_dir(spark, "detector")
-    queries = run_queries(spark, stored_topic_stream(spark, data_dir), root,
+    queries = run_queries(spark, replayed_topic_stream(spark, data_dir), root,
                           f"{root}/_checkpoints", cfg, REPLAY_TRIGGER)
     await_all(spark, queries)
     return read_sink(spark, f"{root}/alerts", ALERT_DDL)
