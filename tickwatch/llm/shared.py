@@ -1,4 +1,4 @@
-"""Small helpers shared by the text operators: intermediate tables and column binding."""
+"""Small helpers shared by the text operators: stored tables and column binding."""
 
 from __future__ import annotations
 
@@ -7,24 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.plans.workspace import new_run_dir
+from tickwatch.plans.workspace import save_table
+
+__all__ = ["let", "read_table", "row_of", "save_table", "small"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Write df once under the session's shared folder and return the stored rows.
-
-    Later steps then read a file that survives the loss of executors, and joins see its
-    measured size. The folder stays, because the returned rows are read from it lazily.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small(df: DataFrame, rows: int) -> DataFrame:
     """df, a stored table, marked for broadcast if it has at most so many rows.
 
