@@ -1,20 +1,24 @@
-"""Run one job over a data folder and print its result: python -m tickwatch NAME DATA_DIR [N]."""
+"""Run one job over a data folder and print its result.
+
+python -m tickwatch plans.detection.detect_alerts_batch DATA_DIR [ROWS]
+"""
 
 from __future__ import annotations
 
 import sys
+from pkgutil import resolve_name
 
-from tickwatch.registry import QUERIES
 from tickwatch.session import build_session
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) < 2 or argv[0] not in QUERIES:
-        print("usage: python -m tickwatch NAME DATA_DIR [ROWS]\njobs: " + ", ".join(sorted(QUERIES)))
+    if len(argv) < 2:
+        print("usage: python -m tickwatch MODULE.JOB DATA_DIR [ROWS]")
         return 2
-    spark = build_session(f"tickwatch-{argv[0]}")
+    job = resolve_name(f"tickwatch.{argv[0]}")
+    spark = build_session(f"tickwatch-{job.__name__}")
     rows = int(argv[2]) if len(argv) > 2 else 20
-    QUERIES[argv[0]](spark, argv[1]).show(rows, truncate=False)
+    job(spark, argv[1]).show(rows, truncate=False)
     return 0
 
 

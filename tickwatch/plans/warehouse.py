@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.schemas import ALERT_FILE_FIELDS, CSV_TIME, EVENT_FIELDS, RAW_FILE_COLUMNS
+from tickwatch.schemas import ALERT_FILE_FIELDS, CSV_TIME, EVENT_FIELDS, FILE_ROWS, RAW_FILE_COLUMNS
 
 EVENTS_TABLE = "raw_events"
 ALERTS_TABLE = "raw_alerts"
@@ -74,7 +74,10 @@ def scan_alerts(spark: SparkSession, database: str = "tickwatch") -> DataFrame:
 
 
 def write_raw_files(events: DataFrame, root: str) -> None:
-    """Events as header CSV files under ``<root>/raw_output/event_dt=YYYY-MM-DD/``."""
-    (events.select(*RAW_FILE_COLUMNS, "event_dt").repartition("event_dt")
-     .write.mode("append").option("header", "true").option("timestampFormat", CSV_TIME).partitionBy("event_dt")
+    """Events as header CSV files under ``<root>/raw_output/event_dt=YYYY-MM-DD/``.
+
+    A day gets as many files as its volume needs, so a file can be read back as one value.
+    """
+    (events.select(*RAW_FILE_COLUMNS, "event_dt").hint("rebalance", F.col("event_dt"))
+     .write.mode("append").option("maxRecordsPerFile", FILE_ROWS).option("header", "true").option("timestampFormat", CSV_TIME).partitionBy("event_dt")
      .csv(f"{root}/raw_output"))

@@ -103,3 +103,4 @@ LISTING_BODY = T.StructType([
 
 # Times in CSV files keep their microseconds.
 CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+FILE_ROWS = 1_000_000  # most rows of one landed file

@@ -47,14 +47,15 @@ def replayed_topic_stream(spark: SparkSession, data_dir: str, steps: int = 4, fi
 
     The messages are written in steps, each an equal part of the time covered, and read
     step by step, so that watermark, late rows and idle coins act as on the live topic.
+    Messages without an arrival time come first.
     """
     messages, folder = read_table(spark, data_dir, "quote_messages"), new_run_dir(spark, "topic")
     span = messages.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
     low, high = (v or 0 for v in span)
     width = (high - low) // steps + 1
+    arrived = F.coalesce(F.unix_micros("timestamp"), F.lit(low))
     for k in range(steps):
-        begin, end = (F.timestamp_micros(F.lit(low + width * i)) for i in (k, k + 1))
-        (messages.where((F.col("timestamp") >= begin) & (F.col("timestamp") < end))
+        (messages.where((arrived >= low + width * k) & (arrived < low + width * (k + 1)))
          .repartition(files).write.parquet(f"{folder}/step-{k}"))
     return (spark.readStream.schema(messages.schema).option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", files).parquet(folder))
