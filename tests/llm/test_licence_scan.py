@@ -28,3 +28,19 @@ def test_rules_match_ordered_sentences(make_docs):
     found = {r.doc_id: r.licences for r in find_licences(docs).collect()}
     assert found == {**dict(enumerate(texts.values())), 99: []}
     assert find_licences(docs.limit(0)).count() == 0
+
+
+def test_short_names_and_spdx_tags_are_recognised(make_docs):
+    texts = {
+        "This work is available under CC BY 4.0.": ["CC-BY"],
+        "Distributed under the GPL v3.": ["GPL-3.0"],
+        "Released under CC0 1.0.": ["CC0-1.0"],
+        "Released under Apache 2.0, published under MIT": ["Apache-2.0", "MIT"],
+        "// SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause) */": ["GPL-2.0", "BSD-3-Clause"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA"],
+        "SPDX-License-Identifier: MIT-0\nand mit or isc": [],
+        "Er kommt mit dem Bus. Sent in cc by mail.": [],
+    }
+    found = {r.doc_id: sorted(r.licences) for r in find_licences(make_docs([*enumerate(texts)])).collect()}
+    assert found == {i: sorted(names) for i, names in enumerate(texts.values())}

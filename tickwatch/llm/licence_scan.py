@@ -1,9 +1,10 @@
-"""Licences named or quoted in documents, recognised sentence by sentence.
+"""Licences named or quoted in documents, recognised by their sentences.
 
-The sentences of a document are normalised (lower case, letters and digits only) and mapped
-to identifiers of known licence sentences. Rules then look for ordered sequences of these
-identifiers, longest first: one declaration sentence can be enough, while a licence text
-must have its sentences in order, with other text in between allowed.
+A document is normalised to lower-case words, without line ends and comment marks, so a
+licence is found however its lines are wrapped. Known licence sentences are looked up in it
+and mapped to identifiers. Rules then look for ordered sequences of these identifiers,
+longest first: one declaration can be enough, while a licence text must have its sentences
+in order, with other text in between allowed.
 
 Defined results: a null or empty text has no licences. A licence found several times is
 listed once, in the order of the rules. Repeated rows get the same result.
@@ -19,17 +20,21 @@ from pyspark.sql import functions as F
 
 from tickwatch.llm.shared import let, read_table
 
-# Only texts and sentences with one of these words can hold a licence sentence.
-CUE = r"(?i)licen[sc]e|copyright|permission|warrant|redistribut|public domain|spdx|neither the name"
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=[A-Z*#/-])"
-
-# Known sentences: identifier, and a pattern over the whole normalised sentence.
-OPENING = r"(?:this (?:work|software|program|file|code|document|project|content|text|page) (?:is )?|" \
-          r"(?:all )?(?:content|code|text) (?:is )?|it is )?"
-GRANT = OPENING + r"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
+# Only texts with one of these words can hold a licence sentence.
+CUE = (r"(?i)licen[sc]e|copyright|permission|warrant|redistribut|public\W+domain|spdx|neither\W+the\W+name|"
+       r"\b(?:[al]?gpl|mpl|bsd|cc0?\b|apache|creative\W+commons|mozilla)|\b(?:under|the|of)\W+(?:mit|expat|x11)\b")
+END = "\u2029"  # stands between sentences of a normalised text
+SENTENCE_END = r"[.!?](?=\s)|\n[^\p{L}\p{N}\n]*(?=\n)"
+SPDX_TERM = r"\(*[A-Za-z0-9.+-]+\)*"
+SPDX_LINE = rf"(?i)(spdx-license-identifier:[\x20\t]*{SPDX_TERM}(?:[\x20\t]+(?:or|and|with)[\x20\t]+{SPDX_TERM})*)"
+
+# Known sentences: identifier, and a pattern over normalised words.
+SUBJECT = r"(?:(?:this|the) (?:work|software|program|file|code|document|project|content|text|page)|" \
+          r"(?:all )?(?:content|code|text)|it)"
+GRANT = r"(?<!not )(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
 SENTENCES = {
-    "apache-2.0-declared": GRANT + r"apache (?:software )?license (?:version |v)?2(?: 0)?(?: the license)?",
-    "mit-declared": GRANT + r"(?:mit|expat|x11) license",
+    "apache-2.0-declared": GRANT + r"apache (?:(?:software )?license )?(?:version |v)?2(?: 0)?(?: the license)?",
+    "mit-declared": GRANT + r"(?:mit|expat|x11)(?: license)?",
     "gpl-3.0-declared": GRANT + r"(?:gnu )?(?:general public license|gpl) ?(?:version |v)?3(?: 0)?(?: or later| only)?",
     "gpl-2.0-declared": GRANT + r"(?:gnu )?(?:general public license|gpl) ?(?:version |v)?2(?: 0)?(?: or later| only)?",
     "lgpl-3.0-declared": GRANT + r"(?:gnu )?(?:lesser general public license|lgpl) ?(?:version |v)?3(?: 0)?(?: or later)?",
@@ -44,20 +49,21 @@ SENTENCES = {
     "cc-by-sa-declared": GRANT + r"(?:a )?(?:cc|creative commons) (?:by sa|attribution sharealike)(?: [1-4] 0)?(?: international)?(?: license)?",
     "cc-by-nd-declared": GRANT + r"(?:a )?(?:cc|creative commons) (?:by nd|attribution noderivatives)(?: [1-4] 0)?(?: international)?(?: license)?",
     "cc-by-declared": GRANT + r"(?:a )?(?:cc|creative commons) (?:by|attribution)(?: [1-4] 0)?(?: international)?(?: license)?",
-    "cc0-declared": OPENING + r"(?:released|dedicated|placed|is) (?:under|to|in|into) (?:the )?(?:cc0(?: 1 0)?|public domain)(?: .*)?",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software(?: .*)?",
-    "mit-notice": r"the above copyright notice and this permission notice (?:.* )?shall be included in all copies(?: .*)?",
-    "mit-warranty": r"the software is provided as is without warranty of any kind(?: .*)?",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted(?: .*)?",
-    "isc-warranty": r"the software is provided as is and the author disclaims all warranties(?: .*)?",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted(?: .*)?",
-    "bsd-source": r"(?:1 )?redistributions of source code must retain the above copyright notice(?: .*)?",
-    "bsd-binary": r"(?:2 )?redistributions in binary form must reproduce the above copyright notice(?: .*)?",
-    "bsd-names": r"(?:3 )?neither the name of .* may be used to endorse or promote products derived from this software(?: .*)?",
+    "cc0-declared": rf"(?<!not )(?:(?:released|dedicated|placed|licensed|distributed|available|published|provided)|{SUBJECT} is) "
+                    r"(?:under|to|in|into) (?:the )?(?:(?:cc0|creative commons zero)(?: 1 0)?|public domain)",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mit-notice": r"the above copyright notice and this permission notice (?:[^\u2029]* )?shall be included in all copies",
+    "mit-warranty": r"the software is provided as is without warranty of any kind",
+    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "isc-warranty": r"the software is provided as is and the author disclaims all warranties",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-source": r"(?:1 )?redistributions of source code must retain the above copyright notice",
+    "bsd-binary": r"(?:2 )?redistributions in binary form must reproduce the above copyright notice",
+    "bsd-names": r"(?:3 )?neither the name of [^\u2029]* may be used to endorse or promote products derived from this software",
     "apache-use": r"you may not use this file except in compliance with the license",
-    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license(?: .*)?",
-    "gpl-version-3": r".*either version 3 of the license or at your option any later version",
-    "gpl-version-2": r".*either version 2 of the license or at your option any later version",
+    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
+    "gpl-version-3": r"either version 3 of the license or at your option any later version",
+    "gpl-version-2": r"either version 2 of the license or at your option any later version",
 }
 # Rules: licence, and the sentence identifiers it needs in this order. A licence that a
 # longer rule has found is not also reported by a rule that is part of it.
@@ -88,11 +94,28 @@ RULES = [
     ("CC-BY", ("cc-by-declared",)),
     ("CC0-1.0", ("cc0-declared",)),
 ]
+# Identifiers after "SPDX-License-Identifier:", also several joined by "or" and "and".
+SPDX = {name: name.lower().replace("-", " ").replace(".", " ") + (
+    r"(?: [1-4] [05])?" if name.startswith("CC-") else r"(?: only| or later)?" if "GPL" in name else "")
+    for name in dict.fromkeys(name for name, _ in RULES)}
+SENTENCES |= {f"{name.lower()}-spdx": words for name, words in SPDX.items()}
+RULES += [(name, (f"{name.lower()}-spdx",)) for name in SPDX]
 CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}
 
 
-def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _any_sentence() -> str:
+    """Pattern of all known sentences. An SPDX identifier counts only after its tag."""
+    before = r"(?<=spdx license identifier (?:[a-z0-9 ]{0,200} (?:or|and) )?"
+    tagged = [rf"{words}(?= (?:or|and|with|{END})(?![^ ])){before}{words})" for words in SPDX.values()]
+    plain = [words for name, words in SENTENCES.items() if not name.endswith("-spdx")]
+    return rf"(?<![^ ])(?:{'|'.join(plain + tagged)})(?![^ ])"
+
+
+def normalised(text: Column) -> Column:
+    """Lower-case words of text, one space apart, with END between sentences."""
+    tagged = F.regexp_replace(F.regexp_replace(text, SPDX_LINE, f"$1 {END} "), r"(?im)^\s*(?:dnl|rem)\s", " ")
+    ended = F.regexp_replace(F.lower(tagged), SENTENCE_END, f" {END} ")
+    return F.trim(F.regexp_replace(ended, rf"[^\p{{L}}\p{{N}}{END}]+", " "))
 
 
 def sentence_ids(text: Column) -> Column:
@@ -101,10 +124,8 @@ def sentence_ids(text: Column) -> Column:
         return reduce(lambda rest, item: F.when(sentence.rlike(f"^(?:{item[1]})$"), item[0]).otherwise(rest),
                       reversed(SENTENCES.items()), F.lit(None).cast("string"))
 
-    likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUE))
-    ids = F.transform(likely, lambda s: let(normalised(s), known))
-    return F.when(text.rlike(CUE), F.filter(ids, lambda i: i.isNotNull())).otherwise(
-        F.array().cast("array<string>"))
+    likely = F.when(text.rlike(CUE), text).otherwise("")
+    return F.transform(F.regexp_extract_all(normalised(likely), F.lit(_any_sentence()), F.lit(0)), known)
 
 
 def licences(ids: Column) -> Column:
