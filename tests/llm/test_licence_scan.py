@@ -1,3 +1,5 @@
+import textwrap
+
 from tickwatch.llm.licence_scan import find_licences
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -44,3 +46,17 @@ def test_short_names_and_spdx_tags_are_recognised(make_docs):
     }
     found = {r.doc_id: sorted(r.licences) for r in find_licences(make_docs([*enumerate(texts)])).collect()}
     assert found == {i: sorted(names) for i, names in enumerate(texts.values())}
+
+
+def test_wrapped_comments_and_following_words(make_docs):
+    def wrapped(text, mark, width):
+        return "\n".join(mark + line for part in text.split("\n") for line in textwrap.wrap(part, width) or [""])
+
+    texts = [(wrapped(text, mark, width), name) for text, name in ((MIT, "MIT"), (BSD + NAMES, "BSD-3-Clause"))
+             for mark in ("# ", " * ", "// ", "dnl ", "") for width in (30, 61)]
+    texts += [("Licensed under the MIT License - see the LICENSE file for details", "MIT"),
+              ("Our parser is licensed under the\nApache License, Version 2.0 (the \"License\");", "Apache-2.0"),
+              ("Copyright 2020 A. Author\n" + MIT, "MIT")]
+    docs = make_docs([(i, text) for i, (text, _) in enumerate(texts)])
+    assert {r.doc_id: r.licences for r in find_licences(docs).collect()} == {
+        i: [name] for i, (_, name) in enumerate(texts)}
