@@ -31,3 +31,14 @@ def test_a_long_chain_is_followed_to_its_start(spark):
                                      for i in range(1, 40)]
     found = build_conversations(spark.createDataFrame(rows, "message_id string, sent long, text string")).collect()
     assert {(r.conversation, r.depth - r.sent) for r in found} == {("m0", 0)}
+
+
+def test_conversations_with_the_same_texts_stay_apart(spark):
+    # made-up mail; enough copies to fill several tasks with the same passage
+    texts = ["Hello there", "Hi!\n> Hello there", "How are you?\n> Hi!\n> > Hello there"]
+    rows = [(f"{c}-{i}", 10 * c + i, text) for c in range(500) for i, text in enumerate(texts)]
+    found = build_conversations(spark.createDataFrame(rows, "message_id string, sent long, text string")).collect()
+    assert len(found) == 1500
+    for row in found:
+        conversation, place = row.message_id.split("-")
+        assert (row.conversation, row.depth) == (f"{conversation}-0", int(place))

@@ -1,14 +1,15 @@
 """Conversations rebuilt from messages that quote each other.
 
 Each line of a message has a quote level, its number of leading ">" marks. The lines of a
-level form a passage, which is normalised and hashed. A message replies to the earlier one
-whose own words it quotes at level one; where messages say the same, the passage that both
+level form a passage, which is normalised and hashed. A message replies to the latest earlier
+one whose own words it quotes at level one; where messages say the same, the passage that both
 quote one level deeper tells them apart. If only some lines are quoted, a line of 20 or more
 characters is enough. Replies are then followed to the first message, which gives every
 message its conversation and place in it, and the quotes are dropped.
 
-A passage that stands in many messages is first reduced to its earliest one, so linking
-joins at most one row per passage and no pairs arise however often it is repeated.
+Those who say a passage and those who quote it are put in one order of time, where the last
+message that said it is carried forward. So no pairs arise however often a passage is repeated,
+and a passage that fills several tasks is carried on from one to the next.
 
 Messages need message_id, sent (any order of time) and text. Defined results: a message
 without quotes, or with quotes of unknown origin, starts a conversation. Null and empty
@@ -18,7 +19,7 @@ one, the first in order of time and text counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.llm.shared import let, save_table
@@ -60,6 +61,26 @@ def _keys(lines: Column, level: int) -> Column:
     return let(_passage(lines, level), keys)
 
 
+def _latest_sources(uses: DataFrame) -> DataFrame:
+    """k, at and source (the latest earlier at that said k) of the rows of uses that quote k.
+
+    uses has k, at and said: whether the message at that place says k or quotes it.
+    """
+    dealt = save_table(uses.repartitionByRange("k", "at", "said").withColumn(
+        "part", F.spark_partition_id()), "passages")
+    source = F.when(F.col("said"), F.col("at"))
+    so_far = Window.partitionBy("k", "part").orderBy("at", "said").rowsBetween(Window.unboundedPreceding, 0)
+    # Only the first passage of a part can have begun in an earlier one, so these tables have
+    # few rows for each part.
+    first = dealt.groupBy("part").agg(F.min("k").alias("k")).select("k").distinct()
+    before = Window.partitionBy("k").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (dealt.join(F.broadcast(first), "k").groupBy("k", "part").agg(F.max(source).alias("last"))
+               .select("k", "part", F.max("last").over(before).alias("carried")).where("carried IS NOT NULL"))
+    return (dealt.withColumn("latest", F.last(source, ignorenulls=True).over(so_far)).where("NOT said")
+            .join(F.broadcast(carried), ["k", "part"], "left")
+            .select("k", "at", F.coalesce("latest", "carried").alias("source")).where("source IS NOT NULL"))
+
+
 def find_parents(messages: DataFrame) -> DataFrame:
     """message_id, sent, own (text without quotes) and parent (message_id or null)."""
     first = F.min(F.struct(messages["sent"], messages["text"])).alias("m")
@@ -67,11 +88,10 @@ def find_parents(messages: DataFrame) -> DataFrame:
                        .groupBy(messages["message_id"]).agg(first)
                        .select("message_id", F.struct("m.sent", "message_id").alias("at"),
                                quote_lines(F.col("m.text")).alias("lines")), "messages")
-    said = lines.select("at", F.explode(_keys(F.col("lines"), 0)).alias("k"))
-    source = said.groupBy("k").agg(F.min("at").alias("source"))
-    quoted = lines.select("message_id", "at", F.explode(_keys(F.col("lines"), 1)).alias("k"))
-    best = (quoted.join(source, "k").where("source < at")
-            .groupBy("message_id").agg(F.max(F.struct("k.strength", "source")).alias("best")))
+    said = lines.select(F.explode(_keys(F.col("lines"), 0)).alias("k"), "at", F.lit(True).alias("said"))
+    quoted = lines.select(F.explode(_keys(F.col("lines"), 1)).alias("k"), "at", F.lit(False).alias("said"))
+    best = (_latest_sources(said.unionAll(quoted)).groupBy(F.col("at.message_id").alias("message_id"))
+            .agg(F.max(F.struct("k.strength", "source")).alias("best")))
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
     return lines.join(best, "message_id", "left").select(
         "message_id", "at.sent", F.regexp_replace(own, r"^\s+|\s+$", "").alias("own"),
