@@ -39,6 +39,19 @@ def test_secrets_in_nested_layers_are_placed_at_the_outer_part():
         assert [s[:3] for s in added] == [(6, 0, 6 + len(part))], steps
 
 
+def test_base64_wrapped_over_lines_is_one_part():
+    filler = " ".join(str(i * i) for i in range(90))
+    for data in (gzip.compress(f"{filler} {SECRET} {filler}".encode()), f"{filler[:40]} {SECRET} {filler}".encode(),
+                 f"{filler[:50]}\n{SECRET}".encode()):
+        for width, line_end in ((64, "\n"), (76, "\r\n"), (61, "\n  ")):
+            plain = base64.b64encode(data).decode()
+            part = line_end.join(plain[i:i + width] for i in range(0, len(plain), width))
+            for before, after in (("see ", " end"), ("-----BEGIN CERTIFICATE-----\n", "\n-----END CERTIFICATE-----")):
+                added = find_secrets(before + part + after)[1]
+                assert [s[1] for s in added] == [0], (width, before)
+                assert added[0][0] == len(before) and added[0][2] >= len(before + part)
+
+
 def test_long_and_hostile_texts_end():
     for text in ("a" * 200_000, "%41" * 50_000, "%25" * 20_000 + "41", "\\u0041" * 20_000, "QUFB" * 50_000):
         find_secrets(text)

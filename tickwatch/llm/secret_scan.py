@@ -5,11 +5,13 @@ access keys, and long hexadecimal strings. Then every URL-encoded, Unicode-escap
 or compressed part is unwrapped and put on a worklist, and each unwrapped layer is scanned
 and unwrapped in the same way. A layer seen before in the document is not taken up again,
 so the work ends also where layers lead back to each other. A secret found in a layer is
-reported at the place of the outermost encoded part.
+reported at the place of the outermost encoded part. Base64 that is wrapped over lines is one
+part.
 
 Spans count characters (code points), end exclusive. Defined results: a null or empty text
-has no secrets, and repeated rows get the same spans. Compressed data is unpacked to at most
-16 MB a layer, against archives built to exhaust memory.
+has no secrets, and repeated rows get the same spans. Compressed data is unpacked to its end in
+pieces of 8 MB, each read together with the one before, so memory stays bounded. A secret or
+encoded part of up to 8 MB is whole in one of these readings.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
@@ -40,7 +43,9 @@ URL_PART = re.compile(r"(?<![!-$&-~])[!-$&-~]*(?:%[0-9A-Fa-f]{2}[!-$&-~]*)+")
 UNICODE_PART = re.compile(r"(?<![!-\[\]-~])[!-\[\]-~]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-\[\]-~]*)+")
 ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64_PART = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-MOST_UNPACKED = 1 << 24
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
+PIECE = 1 << 23
 SPANS = "array<struct<start:bigint,kind:int,end:bigint,layer:string>>"
 Span = tuple[int, int, int]
 
@@ -57,51 +62,114 @@ def scan_layer(text: str) -> list[Span]:
     return found
 
 
+def _is_readable(text: str) -> bool:
+    odd = sum(not (c.isprintable() or c in "\t\r\n") for c in text)
+    return text != "" and odd * 20 <= len(text)
+
+
 def _readable(data: bytes) -> str | None:
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    odd = sum(not (c.isprintable() or c in "\t\r\n") for c in text)
-    return text if text and odd * 20 <= len(text) else None
+    return text if _is_readable(text) else None
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Contents of gzip, zlib, bzip2 or xz data."""
+def _unpack(data: bytes) -> Iterator[bytes]:
+    """Contents of gzip, zlib, bzip2 or xz data in pieces, as far as they can be read."""
     try:
         if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            return zlib.decompressobj(47).decompress(data, MOST_UNPACKED)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MOST_UNPACKED)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor(memlimit=1 << 27).decompress(data, MOST_UNPACKED)
+            packed = zlib.decompressobj(47)
+            while data and not packed.eof:
+                yield packed.decompress(data, PIECE)
+                data = packed.unconsumed_tail
+            yield packed.flush()
+        elif data[:3] == b"BZh" or data[:6] == b"\xfd7zXZ\x00":
+            packed = bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor(memlimit=1 << 27)
+            yield packed.decompress(data, PIECE)
+            while not packed.eof and not packed.needs_input:
+                yield packed.decompress(b"", PIECE)
     except (zlib.error, lzma.LZMAError, OSError, EOFError, ValueError):
+        return
+
+
+def _contents(data: bytes) -> Iterator[tuple[str, str]]:
+    """Encoding and text of decoded base64: compressed data in overlapping pieces, or plain text."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    packed, before = False, ""
+    for piece in _unpack(data):
+        if not piece:
+            continue
+        packed = True
+        try:
+            text = decoder.decode(piece)
+        except UnicodeDecodeError:  # not text here, but it may be further on
+            decoder.reset()
+            before = ""
+            continue
+        if _is_readable(before + text):
+            yield "compressed", before + text
+        elif before and _is_readable(text):
+            yield "compressed", text
+        before = text
+    if not packed and (plain := _readable(data)) is not None:
+        yield "base64", plain
+
+
+def _base64(part: str) -> bytes | None:
+    plain = "".join(part.split()).rstrip("=").translate({45: 43, 95: 47})
+    try:
+        return base64.b64decode(plain + "=" * (-len(plain) % 4))
+    except binascii.Error:
         return None
-    return None
 
 
-def unwrapped(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, encoding and contents of the encoded parts of text."""
+def _wrapped(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and contents of base64 wrapped over lines of one width, the last one shorter.
+
+    The first line may be shorter or longer, after a name or mark. Words on the lines before and
+    after look like base64 too, so the block is also tried without them.
+    """
+    for m in BASE64_LINES.finditer(text):
+        lines = [(x.start(), x.end()) for x in BASE64_LINE.finditer(text, m.start(), m.end())]
+        width = [end - start for start, end in lines]
+        i = 0
+        while i < len(lines):
+            j = i + 1
+            while j < len(lines) and width[j] == width[i]:
+                j += 1
+            tail = j + 1 if j < len(lines) and width[j] < width[i] else j
+            tried = dict.fromkeys((a, b) for a in (max(i - 1, 0), i) for b in (tail, j) if b - a > 1)
+            for a, b in tried if width[i] >= 16 else ():
+                start, end = lines[a][0], lines[b - 1][1]
+                data = _base64(text[start:end])
+                if data is not None and next(_contents(data), None) is not None:
+                    yield start, end, data
+                    j = b
+                    break
+            i = j
+
+
+def unwrapped(text: str) -> Iterator[tuple[int, int, Iterator[tuple[str, str]]]]:
+    """Start and end of the encoded parts of text, with their encoding and contents."""
     if "%" in text:
         for m in URL_PART.finditer(text):
             inner = _readable(unquote_to_bytes(m[0]))
             if inner is not None:
-                yield m.start(), m.end(), "url", inner
+                yield m.start(), m.end(), iter([("url", inner)])
     if "\\" in text:
         for m in UNICODE_PART.finditer(text):
             inner = ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
             inner = inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-            yield m.start(), m.end(), "unicode", inner
-    for m in BASE64_PART.finditer(text):
-        plain = m[0].rstrip("=").translate({45: 43, 95: 47})
-        try:
-            data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-        except binascii.Error:
-            continue
-        packed = _unpack(data)
-        inner = _readable(data if packed is None else packed)
-        if inner is not None:
-            yield m.start(), m.end(), "base64" if packed is None else "compressed", inner
+            yield m.start(), m.end(), iter([("unicode", inner)])
+    parts = [(m.start(), m.end()) for m in BASE64_PART.finditer(text)]
+    if parts and "\n" in text:
+        for start, end, data in _wrapped(text):
+            yield start, end, _contents(data)
+    for start, end in parts:
+        data = _base64(text[start:end])
+        if data is not None:
+            yield start, end, _contents(data)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[tuple[int, int, int, str]]]:
@@ -110,16 +178,25 @@ def find_secrets(text: str) -> tuple[list[Span], list[tuple[int, int, int, str]]
     inner: dict[Span, str] = {}
     seen = {hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()}
     # the longest part comes first, so that a secret is placed at all of its outer encoding
-    work = sorted(unwrapped(text), key=lambda part: part[1] - part[0])
+    work = [(*part, "") for part in sorted(unwrapped(text), key=lambda part: part[1] - part[0])]
     while work:
-        start, end, how, part = work.pop()
+        start, end, contents, outer = work[-1]
+        how, part = next(contents, (None, ""))
+        if how is None:
+            work.pop()
+            continue
         mark = hashlib.blake2b(part.encode("utf-8", "surrogatepass") + b"%d" % start, digest_size=16).digest()
         if mark in seen:
             continue
         seen.add(mark)
         for _, kind, _ in scan_layer(part):
-            inner.setdefault((start, kind, end), how)
-        work += [(start, end, f"{how}/{more}", deeper) for _, _, more, deeper in unwrapped(part)]
+            inner.setdefault((start, kind, end), outer + how)
+        work += [(start, end, deeper, f"{outer}{how}/") for _, _, deeper in unwrapped(part)]
+    # lines of a wrapped part can be readable on their own; the whole part stands for them
+    wrapped = [span for span in inner if "\n" in text[span[0]:span[2]]]
+    for start, kind, end in wrapped:
+        for span in [s for s in inner if s[1] == kind and start <= s[0] and s[2] <= end and s != (start, kind, end)]:
+            del inner[span]
     own = {(kind, start, end) for start, kind, end in base}
     added = [(*span, how) for span, how in sorted(inner.items())
              if not any(k == span[1] and s < span[2] and span[0] < e for k, s, e in own)]
