@@ -1,5 +1,7 @@
 import base64
+import bz2
 import gzip
+import lzma
 import re
 from urllib.parse import quote
 
@@ -52,6 +54,13 @@ def test_base64_wrapped_over_lines_is_one_part():
                 assert added[0][0] == len(before) and added[0][2] >= len(before + part)
 
 
+def test_compressed_layers_are_read_to_their_end():
+    for pack in (gzip.compress, bz2.compress, lzma.compress):
+        # the first cut falls inside a character
+        part = base64.b64encode(pack(("a" + "é" * (9 << 20) + " " + SECRET).encode())).decode()
+        assert [s[:3] for s in find_secrets(f"see {part}")[1]] == [(4, 0, 4 + len(part))]
+
+
 def test_long_and_hostile_texts_end():
     for text in ("a" * 200_000, "%41" * 50_000, "%25" * 20_000 + "41", "\\u0041" * 20_000, "QUFB" * 50_000):
         find_secrets(text)
