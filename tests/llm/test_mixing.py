@@ -38,3 +38,9 @@ def test_odd_rows(make_docs):
     assert mixed.columns == [*docs.columns, "mix_pass", "mix_position", "mix_weight"]
     assert {r.doc_id for r in mixed.collect()} == {1, 2, 3}
     assert mixed_corpus(docs.limit(0)).count() == 0
+
+
+def test_a_tiny_document_beside_a_huge_one_is_used(make_docs):
+    docs = make_docs([(1, "a " * 2_100_000), (2, "")]).cache()
+    for seed in range(4):  # in some of these orders the tiny document comes last
+        assert {r.doc_id for r in mix(docs, MixRules(seed=seed)).select("row.doc_id").collect()} == {1, 2}

@@ -78,12 +78,15 @@ def _plan(sizes: DataFrame, rules: MixRules) -> DataFrame:
     order = Window.partitionBy("group", "pass").orderBy(
         F.xxhash64("group", "place", "pass", F.lit(rules.seed)), "place")
     before = F.sum("tokens").over(order) - F.col("tokens") + (F.col("pass") - 1) * F.col("all")
-    passes = F.greatest(F.ceil(F.col("weight") * budget / F.col("all") - 1e-6), F.lit(1)).cast("int")
+    # Tokens are whole numbers, so half a token covers rounding errors and leaves out no block.
+    share = F.col("weight") * budget
+    passes = F.greatest(F.ceil((share - 0.5) / F.col("all")), F.lit(1)).cast("int")
     return (sizes.join(totals.withColumnRenamed("tokens", "all"), "group")
             .withColumn("weight", weight)
             .withColumn("pass", F.explode(F.sequence(F.lit(1), passes)))
-            .withColumn("position", before / (F.col("weight") * budget))
-            .where("position < 1 - 1e-6")
+            .withColumn("before", before)
+            .where((F.col("before") == 0) | (F.col("before") < share - 0.5))
+            .withColumn("position", F.col("before") / share)
             .select("group", "place", "pass", "position", "weight"))
 
 
