@@ -4,6 +4,9 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
+from tickwatch.llm import repeated_passages
 from tickwatch.llm.repeated_passages import PassageRules, remove_repeats
 
 
@@ -28,7 +31,9 @@ def check(make_docs, texts, length):
     assert [got[i] for i in range(len(texts))] == expected(texts, length)
 
 
-def test_equals_search_of_all_strings(make_docs):
+@pytest.mark.parametrize("large_group", [10_000, 5])
+def test_equals_search_of_all_strings(make_docs, monkeypatch, large_group):
+    monkeypatch.setattr(repeated_passages, "LARGE_GROUP", large_group)
     pick = random.Random(5)
 
     def words(n):

@@ -9,7 +9,8 @@ all it covers. Spark's sampled splitters deal the suffixes to tasks by leading b
 task sorts its own, and neighbours are compared, also across the borders of tasks.
 
 * Neighbours that agree in all they cover repeat whole, as the inside of copies does.
-* Neighbours that agree only in what their strings share are sorted once more, start by start.
+* Neighbours that agree only in what their strings share are told apart by the few bytes before
+  and after it. Very large groups of these are sorted once more instead, start by start.
 * All others are unique.
 
 The cost follows the text, not the number of copies: equal suffixes are only compared with
@@ -33,14 +34,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwatch.llm.shared import read_table, row_of, save_table
+from tickwatch.llm.shared import read_table, row_of, save_table, small
 from tickwatch.llm.tokens import mix, text_bytes
 
 PIECE = 1 << 18  # starts worked on at a time
 _PLACE_BITS = np.uint64(19)
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-_SUFFIX = ["lead", "shared", "covered", "doc_a", "doc_b", "start", "starts", "width"]
+_SUFFIX = ["lead", "shared", "covered", "doc_a", "doc_b", "start", "starts", "width", "ahead"]
+_EDGES = ["lead", "shared", "doc_a", "doc_b", "start", "width", "ahead"]
 _WINDOW = ["lead", "digest_a", "digest_b", "doc_a", "doc_b", "start"]
+LARGE_GROUP = 10_000  # most blocks with one shared part that a task compares at once
+LARGE_GROUPS = 1_000_000  # most shared parts of larger groups that are sent to all tasks
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class _Digests:
     """64-bit digests of any part of a piece of text, each in constant time."""
 
     def __init__(self, data: np.ndarray, base: int):
-        up, self.down = _powers(base, PIECE * 2)
+        up, self.down = _powers(base, max(PIECE * 2, 1 << len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data + np.uint64(1)) * up[:len(data)], out=self.sums[1:])
 
@@ -102,7 +106,10 @@ def _pieces(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _sampled(data: np.ndarray, rules: PassageRules) -> Iterator[tuple[np.ndarray, ...]]:
-    """lead, shared, covered, start, starts and width of every block of one text."""
+    """lead, shared, covered, start, starts, width and ahead of every block of one text.
+
+    ahead is the distance from the first start to where the shared part begins.
+    """
     length, block = rules.length, rules.block
     for at, part in _pieces(data, length):
         first, second = (_Digests(part, base) for base in _BASES)
@@ -121,7 +128,7 @@ def _sampled(data: np.ndarray, rules: PassageRules) -> Iterator[tuple[np.ndarray
         for key in keys:
             same &= np.diff(key, prepend=~key[:1]) == 0
         head = np.flatnonzero(~same)
-        yield *(key[head] for key in keys), new[head] + at, np.add.reduceat(width, head), width[head]
+        yield *(key[head] for key in keys), new[head] + at, np.add.reduceat(width, head), width[head], (latest - new)[head]
 
 
 def _suffixes(rules: PassageRules):
@@ -165,6 +172,72 @@ def _windows(rules: PassageRules):
     return expand
 
 
+def _edges(rules: PassageRules):
+    """Arrow batches of (doc_a, doc_b, text, blocks) to one row a block, with the bytes around its shared part."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch.column("text"))
+            docs = [batch.column(c).to_numpy() for c in ("doc_a", "doc_b")]
+            found = []
+            for row, begin in enumerate(bounds[:-1]):
+                lead, shared, *places = (batch.column("blocks")[row].values.field(i).to_numpy() for i in range(5))
+                around = [data[a:b].tobytes() + data[c:d].tobytes() for a, b, c, d in (
+                    (begin + s, begin + s + ahead, begin + s + ahead - rules.block + 1 + rules.length,
+                     begin + s + width - 1 + rules.length) for s, width, ahead in zip(*places))]
+                found.append((lead, shared, *(np.full(len(lead), d[row]) for d in docs), *places, around))
+            if found:
+                *numbers, around = zip(*found)
+                yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in numbers), pa.array(
+                    [a for part in around for a in part], pa.binary())], [*_EDGES, "around"])
+
+    return cut
+
+
+def _repeated_in_groups(rules: PassageRules):
+    """Rows of _edges, sorted by lead and shared, to the starts whose whole string occurs again in their group."""
+    size = rules.block - 1  # bytes of a string outside the shared part
+
+    def starts(rows: pa.Table) -> pa.RecordBatch:
+        lead, shared, doc_a, doc_b, start, width, ahead = (rows.column(c).to_numpy() for c in _EDGES)
+        data, bounds = _joined(rows.column("around"))
+        row = np.repeat(np.arange(len(start)), width)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(width) - width, width)
+        group = mix((lead[row].view(np.uint64) ^ mix(shared[row].view(np.uint64))) + (ahead[row] - step).astype(np.uint64))
+        keys = [mix(_Digests(data, b).of(bounds[row] + step, bounds[row] + step + size) ^ group) for b in _BASES]
+        order = np.argsort(keys[0], kind="stable")
+        equal = np.diff(keys[0][order]) == 0
+        equal &= np.diff(keys[1][order]) == 0
+        again = np.zeros(len(row), dtype=bool)
+        again[order[1:][equal]] = again[order[:-1][equal]] = True
+        # successive starts of a block become one run
+        first = again & ~(np.append(False, again[:-1]) & (step > 0))
+        runs = np.diff(np.flatnonzero(np.append(first[again], True)))
+        row, step = row[first], step[first]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc_a[row], doc_b[row], start[row] + step, runs)],
+                                          ["doc_a", "doc_b", "start", "starts"])
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
+            changes = np.flatnonzero(np.diff(held.column("shared").to_numpy()) | np.diff(held.column("lead").to_numpy()))
+            if len(changes):
+                yield starts(held.slice(0, changes[-1] + 1))
+                held = held.slice(changes[-1] + 1)
+        if held is not None and held.num_rows:
+            yield starts(held)
+
+    return resolve
+
+
+def _joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary column and where each row begins in them."""
+    parts = column.to_pylist()
+    sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+    return np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum(sizes) - sizes
+
+
 def _compare(levels: list[list[str]], always: str):
     """Sorted rows with before and after: how many levels of keys each shares with its neighbours.
 
@@ -263,18 +336,32 @@ def _removal(rules: PassageRules):
     return remove
 
 
+def _with_blocks(docs: DataFrame, blocks: DataFrame, columns: list[str]) -> DataFrame:
+    """Texts that hold some of the blocks, with the list of these."""
+    lists = blocks.groupBy("doc_a", "doc_b").agg(F.collect_set(F.struct(*columns)).alias("blocks"))
+    return docs.join(lists, ["doc_a", "doc_b"]).select("doc_a", "doc_b", "text", "blocks")
+
+
 def repeated_starts(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """doc_a, doc_b and found: (start, starts) of all runs of starts whose string repeats, by document."""
     suffixes = docs.select("doc_a", "doc_b", "text").where(F.octet_length("text") >= rules.length).mapInArrow(
         _suffixes(rules), ", ".join(f"{c} long" for c in _SUFFIX))
     near = with_neighbours(suffixes, [["lead", "shared"], ["covered"]], F.col("starts") > F.col("width"))
     whole = near.where("before = 2 OR after = 2 OR starts > width").select("doc_a", "doc_b", "start", "starts")
-    open_blocks = near.where("before = 1 OR after = 1").groupBy("doc_a", "doc_b").agg(
-        F.collect_set(F.struct("start", "width")).alias("blocks"))
-    windows = docs.join(open_blocks, ["doc_a", "doc_b"]).select("doc_a", "doc_b", "text", "blocks").mapInArrow(
-        _windows(rules), ", ".join(f"{c} long" for c in _WINDOW))
-    single = with_neighbours(windows, [["lead", "digest_a", "digest_b"]], F.lit(False)).select(
-        "doc_a", "doc_b", "start", F.lit(1).cast("long").alias("starts"))
+    mixed = near.where("before = 1 OR after = 1")
+    large = save_table(mixed.groupBy("lead", "shared").count().where(F.col("count") > LARGE_GROUP).drop("count"), "large")
+    some = not large.isEmpty()
+    large = small(large, LARGE_GROUPS)
+    usual = mixed.join(large, ["lead", "shared"], "left_anti") if some else mixed
+    around = _with_blocks(docs, usual, ["lead", "shared", "start", "width", "ahead"]).mapInArrow(
+        _edges(rules), ", ".join(f"{c} long" for c in _EDGES) + ", around binary")
+    single = around.repartition("lead", "shared").sortWithinPartitions("lead", "shared").mapInArrow(
+        _repeated_in_groups(rules), "doc_a long, doc_b long, start long, starts long")
+    if some:
+        windows = _with_blocks(docs, mixed.join(large, ["lead", "shared"], "left_semi"), ["start", "width"]).mapInArrow(
+            _windows(rules), ", ".join(f"{c} long" for c in _WINDOW))
+        single = single.union(with_neighbours(windows, [["lead", "digest_a", "digest_b"]], F.lit(False)).select(
+            "doc_a", "doc_b", "start", F.lit(1).cast("long").alias("starts")))
     return whole.union(single).groupBy("doc_a", "doc_b").agg(
         F.collect_set(F.struct("start", "starts")).alias("found"))
 
