@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +26,18 @@ def events(spark: SparkSession, rows) -> DataFrame:
         data.append((key, price, ts, value))
     df = spark.createDataFrame(data, EVENT_DDL)
     return df.withColumn("event_id", event_id_col("id", "price", "event_ts"))
+
+
+def landing(folder, files) -> str:
+    """Write (path, content) files below a new folder; returns it."""
+    root = folder / f"landing-{len(list(folder.glob('landing-*')))}"
+    root.mkdir(parents=True)
+    add_files(root, files)
+    return str(root)
+
+
+def add_files(root, files) -> None:
+    for path, content in files:
+        target = pathlib.Path(root) / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content.encode())

@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 from tests.conftest import data_root
+from tests.helpers import landing
 from tickwatch.operators.review import alert_context
 from tickwatch.plans import calibration, detection, review
 from tickwatch.streaming import jobs
@@ -19,12 +20,6 @@ RAW = "id,event_id,symbol,event_ts,percent_change_1h"
 ALERT = "id,event_id,event_ts,curr_val,past_vals,past_timestamps,mean,std,z_score,alert_id"
 
 
-def save_files(spark, folder, files):
-    spark.createDataFrame(files, "path string, content string").coalesce(1).write.parquet(
-        f"{folder}/landed_files.parquet")
-    return str(folder)
-
-
 def value(i):
     return 40.0 if i % 23 == 7 else round(math.sin(i) * 3, 3)
 
@@ -32,7 +27,7 @@ def value(i):
 def test_calibration_report(spark, tmp_path):
     lines = [f"{k},e{k}-{i:03},S,{(DAY + dt.timedelta(minutes=i)).isoformat()}Z,{value(i * k)}"
              for k in (1, 2) for i in range(90)]
-    data = save_files(spark, tmp_path, [
+    data = landing(tmp_path, [
         (f"raw_output/event_dt=2026-03-0{n + 2}/part-{n}.csv", "\n".join([RAW, *lines[n::3]])) for n in range(3)])
     scores = []
     for k in (1, 2):
@@ -51,7 +46,7 @@ def test_review_set_takes_the_strongest_alert_of_the_busiest_day(spark, tmp_path
     def alert(k, event, z, lists=('"[1.0, 2.5]"', '"[2026-03-02 00:00:00, 2026-03-02 00:05:00]"')):
         return f"{k},{event},2026-03-02T00:10:00Z,9.0,{lists[0]},{lists[1]},2.0,1.0,{z},{event}"
 
-    data = save_files(spark, tmp_path, [
+    data = landing(tmp_path, [
         ("alerts/event_dt=2026-03-01/a.csv", "\n".join([ALERT, alert(1, "other-day", 99)])),
         ("alerts/event_dt=2026-03-02/a.csv", "\n".join([ALERT, alert(1, "weak", 2.1), alert(1, "strong", 7.0)])),
         ("alerts/event_dt=2026-03-02/b.csv", "\n".join([ALERT, alert(2, "no-lists", 2.2, ("", ""))])),

@@ -1,13 +1,14 @@
 """Loads into the warehouse tables, from the landing folder to the dashboard."""
 import csv
-import io
+import os
 from collections import Counter
 
 import pytest
 
 from tests.conftest import data_root
+from tests.helpers import add_files, landing
 from tickwatch.operators import reports
-from tickwatch.plans import ingest, loading, review, warehouse, workspace
+from tickwatch.plans import ingest, loading, repair, review, summary, warehouse, workspace
 from tickwatch.plans.detection import read_alert_file_folder, write_alert_file_folder
 from tickwatch.sources import landed as lf
 from tickwatch.sources.tables import read_table
@@ -20,10 +21,6 @@ def small():
     return f"{data_root()}/sf0.001"
 
 
-def files(spark, *rows):
-    return spark.createDataFrame([(p, None, c) for p, c in rows], "path string, modified_at timestamp, content string")
-
-
 def event_file(day, *ids):
     lines = [f'{i},"coin, {i}",C{i},1.5,2026-03-{day:02d}T00:00:00.123456Z,e{i}' for i in ids]
     return f"raw_output/event_dt=2026-03-{day:02d}/part-{ids[0]}.csv", "\n".join([EVENT_HEADER, *lines])
@@ -34,48 +31,58 @@ def counts(spark, root):
     return [spark.table(f"`{name}`.{t}").count() for t in ("raw_events", "raw_alerts")]
 
 
-def test_wide_files_keep_every_field(spark):
+@pytest.mark.parametrize("quote, escape", [(r'\"', "\\"), ('""', '"')])
+def test_wide_files_keep_every_field(spark, tmp_path, quote, escape):
     header = ",".join([f"x{i}" for i in range(40)] + ["event_id", "name"])
-    line = ",".join(["1"] * 40 + ["last", r'"a \"b\", ""c"""'])
-    row, = lf.read_landed_events(files(spark, ("raw_output/event_dt=2026-03-01/a.csv", f"{header}\n{line}"))).collect()
+    line = ",".join(["1"] * 40 + ["last", f'"a {quote}b{quote}, {quote}c{quote}"'])
+    root = landing(tmp_path, [("raw_output/event_dt=2026-03-01/a.csv", f"{header}\n{line}")])
+    row, = lf.read_files(lf.list_files(spark, root), escape=escape).collect()
     assert (row.event_id, row.name) == ("last", 'a "b", "c"')
 
 
-def test_a_real_folder_reads_like_the_stored_files(spark, tmp_path):
-    for day, folder in ((1, "2026-03-01"), (2, "2026-13-01")):
-        path = tmp_path / f"raw_output/event_dt={folder}"
-        path.mkdir(parents=True)
-        (path / "part-1.csv").write_text(event_file(day, 1)[1])
-    found = lf.read_landed_folder(spark, str(tmp_path))
-    assert lf.read_day_events(found, "2026-03-01").count() == 1
-    assert [r.path for r in lf.loadable_files(found).collect()] == ["raw_output/event_dt=2026-03-01/part-1.csv"]
+def test_only_data_files_of_real_days_are_listed(spark, tmp_path):
+    names = ["2026-03-01/part-1.csv", "2026-13-01/part-1.csv", "2026-03-01/.part-2.csv", "2026-03-01/note.txt",
+             "2026-03-02/batch_id=7/part-1.csv"]
+    root = landing(tmp_path, [(f"raw_output/event_dt={n}", event_file(1, 1)[1]) for n in names])
+    assert sorted(r.path for r in lf.list_files(spark, root).collect()) == [
+        "raw_output/event_dt=2026-03-01/part-1.csv", "raw_output/event_dt=2026-03-02/batch_id=7/part-1.csv"]
+    assert lf.read_landed_events(spark, f"{root}/missing").count() == 0
 
 
-@pytest.mark.parametrize("broken", ["append_alert_rows", "_report"])
-def test_a_failed_load_can_be_repeated(spark, tmp_path, monkeypatch, broken):
-    landed = files(spark, event_file(1, 1, 2), event_file(2, 3),
-                   ("alerts/event_dt=2026-03-01/a.csv", "id,event_id,z_score\n1,e1,3.5"))
-    root, ledger = f"{tmp_path}/warehouse", f"{tmp_path}/ledger"
-    name = workspace.database_for(root)
+@pytest.mark.parametrize("broken, had_read", [("create_tables", False), ("append_alert_rows", True), ("loaded_files", True)])
+def test_a_stopped_load_can_be_repeated(spark, tmp_path, monkeypatch, broken, had_read):
+    root = landing(tmp_path, [event_file(1, 1, 2), event_file(2, 3),
+                              ("alerts/event_dt=2026-03-01/a.csv", "id,event_id,z_score\n1,e1,3.5")])
+    warehouse = f"{tmp_path}/warehouse"
 
     def fail(*args, **kwargs):
         raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch:
         patch.setattr(loading, broken, fail)
-        with pytest.raises(OSError):
-            loading.incremental_load(spark, landed, ledger, root, name)
-    assert loading.incremental_load(spark, landed, ledger, root, name).count() == 3
-    assert counts(spark, root) == [3, 1]
-    assert loading.incremental_load(spark, landed, ledger, root, name).count() == 0
-    more = landed.unionAll(files(spark, event_file(3, 4)))
-    assert loading.incremental_load(spark, more, ledger, root, name).count() == 1
-    assert counts(spark, root) == [4, 1]
+        with pytest.raises(Exception, match="stopped for the test"):
+            loading.incremental_load(spark, root, warehouse)
+    # a file that has gone since blocks nothing, and what was read of it stays
+    os.remove(f"{root}/{event_file(2, 3)[0]}")
+    add_files(root, [event_file(3, 4)])
+    found = loading.incremental_load(spark, root, warehouse)
+    assert sorted(r.path[-6:] for r in found.collect()) == ["-1.csv", *["-3.csv"] * had_read, "-4.csv", "/a.csv"]
+    assert counts(spark, warehouse) == [3 + had_read, 1]
+    assert loading.incremental_load(spark, root, warehouse).count() == 0
+    add_files(root, [event_file(3, 5)])
+    assert loading.incremental_load(spark, root, warehouse).count() == 1
+    assert counts(spark, warehouse) == [4 + had_read, 1]
+
+
+@pytest.fixture(scope="module")
+def stored(spark, small, tmp_path_factory):
+    files = [(r.path, r.content) for r in read_table(spark, small, "landed_files").collect()]
+    return landing(tmp_path_factory.mktemp("stored"), files)
 
 
-def test_loaded_tables_serve_the_dashboard(spark, small, tmp_path):
+def test_loaded_tables_serve_the_dashboard(spark, stored, tmp_path):
     root = f"{tmp_path}/warehouse"
-    report = loading.bulk_load_tables(spark, small, root).groupBy("table_name").sum("rows").collect()
+    report = loading.bulk_load(spark, stored, root).groupBy("table_name").sum("rows").collect()
     assert [dict(report)[t] for t in ("raw_events", "raw_alerts")] == counts(spark, root)
     name = workspace.database_for(root)
     alerts, events = warehouse.scan_alerts(spark, name), warehouse.scan_events(spark, name)
@@ -86,16 +93,64 @@ def test_loaded_tables_serve_the_dashboard(spark, small, tmp_path):
     assert reports.total_alerts(alerts).first()[0] == len(times)
 
 
-def test_report_of_each_coin_matches_the_files(spark, small):
+def test_report_of_each_coin_matches_the_files(spark, stored, tmp_path):
     expected = {}
-    for f in lf.loadable_files(read_table(spark, small, "landed_files")).collect():
-        for r in csv.DictReader(io.StringIO(f.content)):
-            expected.setdefault(int(r["id"]), Counter())[f.area] += 1
-    found = {r.id: r for r in loading.load_and_report(spark, small).collect()}
+    for f in lf.list_files(spark, stored).collect():
+        with open(f.file.removeprefix("file:")) as text:
+            for r in csv.DictReader(text):
+                expected.setdefault(int(r["id"]), Counter())[f.area] += 1
+    found = {r.id: r for r in loading.load_and_report(spark, stored, str(tmp_path)).collect()}
     assert {i: (r.events, r.alerts) for i, r in found.items()} == {
         i: (c["raw_output"], c["alerts"]) for i, c in expected.items()}
 
 
+def test_files_loaded_twice_are_repaired(spark, tmp_path):
+    same = event_file(1, 1)
+    root = landing(tmp_path, [(same[0], f"{same[1]}\n" + same[1].split("\n")[1]), event_file(1, 2), event_file(2, 3),
+                              ("raw_output/event_dt=2026-03-01/copy.csv", same[1])])
+    warehouse = f"{tmp_path}/warehouse"
+    name = workspace.database_for(warehouse)
+    loading.load_files(lf.list_files(spark, root).where("path LIKE '%part-1.csv'"), warehouse, name)
+    loading.bulk_load(spark, root, warehouse)
+    assert counts(spark, warehouse) == [7, 0]
+    fixed = repair.repair_double_load(spark, warehouse).collect()
+    assert [(r.table_name, str(r.event_dt), r.rows_before, r.rows_after, r.removed) for r in fixed] == [
+        ("raw_events", "2026-03-01", 6, 4, 2)]
+    assert counts(spark, warehouse) == [5, 0]
+    assert repair.repair_double_load(spark, warehouse).count() == 0
+    used = {f.split("/warehouse/")[1].split("/")[0] for f in spark.table(f"`{name}`.raw_events").inputFiles()}
+    assert used == {"raw_events"}
+
+
+def test_a_whole_load_that_ran_twice_is_repaired(spark, tmp_path):
+    root, warehouse = landing(tmp_path, [event_file(1, 1, 2), event_file(2, 3)]), f"{tmp_path}/warehouse"
+    for _ in range(2):
+        loading.bulk_load(spark, root, warehouse)
+    fixed = repair.repair_table(spark, f"`{workspace.database_for(warehouse)}`.raw_events")
+    assert sorted((r.rows_before, r.rows_after) for r in fixed.collect()) == [(2, 1), (4, 2)]
+    assert counts(spark, warehouse) == [3, 0]
+
+
+def test_daily_summary_follows_the_folder(spark, tmp_path):
+    header = "id,price,event_ts,event_id"
+    alert = "alerts/event_dt=2026-03-01/a.csv", "id,event_id,z_score\n1,e1,3.5\n1,e1,3.5\n9,e9,4.0"
+
+    def quotes(name, *lines, day=1):
+        return f"raw_output/event_dt=2026-03-0{day}/{name}.csv", "\n".join([header, *lines])
+
+    root = landing(tmp_path, [alert, quotes("a", "1,5.0,2026-03-01T10:00:00Z,e1", "1,7.0,2026-03-01T09:00:00Z,e2"),
+                              quotes("b", "2,,2026-03-02T10:00:00Z,e3", day=2)])
+    warehouse = f"{tmp_path}/warehouse"
+
+    def table():
+        return sorted((r.id, r.event_dt.day, *r[2:]) for r in summary.live_daily_summary(spark, root, warehouse, 1).collect())
+
+    quiet, only_alert = (2, 2, 1, 0, None, None, None, None), (9, 1, 0, 1, None, None, None, 4.0)
+    assert table() == [(1, 1, 2, 1, 5.0, 7.0, 5.0, 3.5), quiet, only_alert]
+    add_files(root, [quotes("late", "1,6.0,2026-03-01T11:00:00Z,e4", "1,5.0,2026-03-01T10:00:00Z,e1")])
+    assert table() == [(1, 1, 3, 1, 5.0, 7.0, 6.0, 3.5), quiet, only_alert] == table()
+
+
 def test_archive_keeps_text_and_numbers(spark, tmp_path):
     rows = [(1, ' a,"b"\nc\\ ', "é", 0.1, None, 1e-7, None, 3.0, float("inf")), (2, "", None, None, None, None, None, None, None)]
     quotes = spark.createDataFrame(rows, ingest.QUOTE_SCHEMA)

@@ -61,12 +61,12 @@ def order_series(spark: SparkSession, data_dir: str, n: int = 72) -> DataFrame:
     return calibrate.order_series(_events(spark, data_dir), n)
 
 
-def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_report(spark: SparkSession, landing: str) -> DataFrame:
     """Read all landed raw event files, score them, report flag rates and kurtosis.
 
     One pass over the scores computes all five statistics.
     """
-    events = read_landed_events(read_table(spark, data_dir, "landed_files"))
+    events = read_landed_events(spark, landing)
     scored = calibrate.rolling_zscore(events, METRIC, 12)
     z = F.col("zscore")
     thresholds = calibrate.SWEEP_THRESHOLDS

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions import display, history
 from tickwatch.operators import review
-from tickwatch.sources.landed import (ALERT_AREA, data_row_count, loadable_files,
-                                      read_day_alerts, read_day_events)
+from tickwatch.sources.landed import read_landed_alerts, read_landed_events
 from tickwatch.sources.tables import quote_events, read_table
 
 REVIEW_DAY = "2026-03-12"  # the day the review view opens on
@@ -59,16 +58,14 @@ def verify_alert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.verify_alert_stats(_alerts(spark, data_dir))
 
 
-def busiest_alert_day(landed: DataFrame) -> str | None:
+def busiest_alert_day(spark: SparkSession, landing: str) -> str | None:
     """The date folder holding the most alert rows (ties to the earliest).
 
     Only this one date is brought to the driver, so the day's read can be pruned.
     """
-    files = loadable_files(landed, ALERT_AREA).select(
-        "event_dt", data_row_count(F.col("content")).alias("rows"))
-    per_day = files.groupBy("event_dt").agg(F.sum("rows").alias("rows"))
-    best = per_day.orderBy(F.col("rows").desc(), F.col("event_dt").asc()).limit(1).collect()
-    return str(best[0]["event_dt"]) if best else None
+    best = read_landed_alerts(spark, landing).groupBy("event_dt").count().orderBy(
+        F.desc("count"), "event_dt").first()
+    return str(best["event_dt"]) if best else None
 
 
 def review_set(raw: DataFrame, alerts: DataFrame, n: int = 10, t: float = REVIEW_T) -> DataFrame:
@@ -88,12 +85,8 @@ def review_set(raw: DataFrame, alerts: DataFrame, n: int = 10, t: float = REVIEW
         (mean + F.lit(5 * t) * std).alias("view_upper"))
 
 
-def alert_review_set(spark: SparkSession, data_dir: str, day: str | None = None,
+def alert_review_set(spark: SparkSession, landing: str, day: str | None = None,
                      n: int = 10, t: float = REVIEW_T) -> DataFrame:
     """The review job over landed files: one day's events and alerts, busiest day by default."""
-    landed = read_table(spark, data_dir, "landed_files")
-    day = day or busiest_alert_day(landed)
-    if day is None:
-        return review_set(read_day_events(landed, "0001-01-01"),
-                          read_day_alerts(landed, "0001-01-01"), n, t)
-    return review_set(read_day_events(landed, day), read_day_alerts(landed, day), n, t)
+    day = day or busiest_alert_day(spark, landing) or "0001-01-01"
+    return review_set(read_landed_events(spark, landing, day), read_landed_alerts(spark, landing, day), n, t)

@@ -3,7 +3,8 @@
 Tables are Parquet catalog tables at an explicit location, so their data outlives
 the session and any session can attach them again with ``create_tables``.
 Every load writes partitions of its own, so a load that is repeated after a failure
-replaces what it had written and never doubles a row.
+replaces what it had written and never doubles a row. Each row names the landed file it came
+from, if any, so that loads can be accounted for and repaired.
 """
 
 from __future__ import annotations
@@ -26,24 +27,30 @@ def _ddl(fields) -> str:
 def create_tables(spark: SparkSession, root: str, database: str = "tickwatch") -> None:
     """Create the database and both tables if absent, partitioned by event_dt."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{EVENTS_TABLE}` ({_ddl(EVENT_FIELDS)}, load_id STRING) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{EVENTS_TABLE}` ({_ddl(EVENT_FIELDS)}, source_file STRING, load_id STRING) "
               f"USING parquet PARTITIONED BY (event_dt, load_id) LOCATION '{root}/{EVENTS_TABLE}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{ALERTS_TABLE}` ({_ddl(ALERT_FILE_FIELDS)}, load_id STRING) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{ALERTS_TABLE}` ({_ddl(ALERT_FILE_FIELDS)}, source_file STRING, load_id STRING) "
               f"USING parquet PARTITIONED BY (event_dt, load_id) LOCATION '{root}/{ALERTS_TABLE}'")
 
 
+# text is kept as it is, spaces included
+FILE_CSV = {"header": "true", "timestampFormat": CSV_TIME, "maxRecordsPerFile": str(FILE_ROWS),
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def _append(df: DataFrame, table: str, fields, load_id: str | None) -> None:
-    cols = [F.col(n).cast(t).alias(n) for n, t in fields]
-    rows = df.select(*cols, F.lit(load_id or uuid.uuid4().hex).alias("load_id"))
-    before = df.sparkSession.conf.get(OVERWRITE)
-    df.sparkSession.conf.set(OVERWRITE, "dynamic")  # only this load's partitions are replaced
+    spark = df.sparkSession
+    source = F.col("source_file") if "source_file" in df.columns else F.lit(None).cast("string")
+    rows = df.select(*[F.col(n).cast(t).alias(n) for n, t in fields], source.alias("source_file"),
+                     F.lit(load_id or uuid.uuid4().hex).alias("load_id"))
+    rows = rows.select(spark.table(table).columns).hint("rebalance", F.col("event_dt"))
+    before = spark.conf.get(OVERWRITE)
+    spark.conf.set(OVERWRITE, "dynamic")  # only this load's partitions are replaced
     try:
         rows.write.insertInto(table, overwrite=True)
     finally:
-        df.sparkSession.conf.set(OVERWRITE, before)
+        spark.conf.set(OVERWRITE, before)
 
 
 def append_events(events: DataFrame, database: str = "tickwatch", load_id: str | None = None) -> None:
@@ -76,8 +83,7 @@ def scan_alerts(spark: SparkSession, database: str = "tickwatch") -> DataFrame:
 def write_raw_files(events: DataFrame, root: str) -> None:
     """Events as header CSV files under ``<root>/raw_output/event_dt=YYYY-MM-DD/``.
 
-    A day gets as many files as its volume needs, so a file can be read back as one value.
+    A day gets as many files as its volume needs, since a file is read back by one task.
     """
     (events.select(*RAW_FILE_COLUMNS, "event_dt").hint("rebalance", F.col("event_dt"))
-     .write.mode("append").option("maxRecordsPerFile", FILE_ROWS).option("header", "true").option("timestampFormat", CSV_TIME).partitionBy("event_dt")
-     .csv(f"{root}/raw_output"))
+     .write.mode("append").options(**FILE_CSV).partitionBy("event_dt").csv(f"{root}/raw_output"))
