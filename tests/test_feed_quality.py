@@ -5,6 +5,7 @@ import json
 import random
 
 from tests.helpers import T0
+from tickwatch.operators import reports
 from tickwatch.operators.episodes import alert_episodes
 from tickwatch.operators.quality import reconcile_alerts
 from tickwatch.plans import repair
@@ -85,3 +86,12 @@ def test_only_days_with_copies_are_rewritten(spark, tmp_path):
         ("a", "2026-03-01"), ("a", "2026-03-01"), ("b", "2026-03-02"), ("c", "None")]
     assert all(p.stat().st_mtime_ns == t for p, t in untouched.items())
     assert repair.repair_table(spark, table).count() == 0 and spark.table(table).count() == 4
+
+
+def test_recent_alerts_cut_ties_after_the_names_are_known(spark):
+    alerts = spark.range(51).selectExpr(
+        "'e' event_id", "string(id) alert_id", "if(id = 50, null, 1) id", "timestamp'2026-03-01' event_ts", "50d - id curr_price",
+        "1d mean", "1d std", "3d z_score", "date'2026-03-01' event_dt")
+    quotes = spark.sql("select 1 id, 'Coin' name, 'C' symbol")
+    rows = reports.recent_alerts(alerts, quotes).collect()
+    assert len(rows) == 50 and [r.coin for r in rows] == [None] + ["C"] * 49

@@ -9,7 +9,7 @@ from tests.conftest import data_root
 from tests.helpers import add_files, landing
 from tickwatch.operators import reports
 from tickwatch.plans import ingest, loading, repair, review, summary, warehouse, workspace
-from tickwatch.plans.detection import read_alert_file_folder, write_alert_file_folder
+from tickwatch.plans.detection import read_alert_file_folder, write_ordered_alerts
 from tickwatch.sources import landed as lf
 from tickwatch.sources.tables import read_table
 
@@ -164,7 +164,7 @@ def test_alert_files_keep_microseconds(spark, tmp_path):
     alerts = spark.sql("""select 1 id, 'e' event_id, timestamp'2026-03-01 00:00:00.123456' event_ts, 1d curr_val,
         array(1d) past_vals, 'price' column_name_for_val_tracked, array(timestamp'2026-03-01') past_timestamps,
         1d mean, 1d std, 3d z_score, 'e' alert_id, date'2026-03-01' event_dt""")
-    write_alert_file_folder(alerts, str(tmp_path))
+    write_ordered_alerts(alerts, f"{tmp_path}/alerts")
     assert read_alert_file_folder(spark, str(tmp_path)).first().event_ts.microsecond == 123456
 
 

@@ -13,6 +13,7 @@ from tickwatch.operators import calibrate
 from tickwatch.plans import calibration, ingest
 from tickwatch.schemas import QUOTE_SCHEMA
 from tickwatch.sources.listings import flatten_listings
+from tickwatch.sources import messages
 from tickwatch.sources.messages import decode_quotes, encode_messages
 
 QUOTE_COLS = [f.name for f in QUOTE_SCHEMA.fields]
@@ -91,3 +92,42 @@ def test_backfill_appends_by_event_date(spark):
     assert out.count() == quotes.count()
     assert out.select(F.count_distinct("processing_time")).first()[0] == 1
     assert out.where(F.to_date("event_ts") != F.col("event_dt")).count() == 0
+
+
+class Recorder:
+    """Stands for a reader or writer and keeps what it is told."""
+
+    def __init__(self):
+        self.told = {}
+
+    def format(self, name):
+        self.told["format"] = name
+        return self
+
+    def options(self, **given):
+        self.told |= given
+        return self
+
+    def load(self):
+        return self.told
+
+    def save(self):
+        self.told["saved"] = True
+
+
+def test_topic_is_read_from_the_start_with_the_login():
+    """The login is made up for the test."""
+    session = type("Session", (), {"readStream": Recorder()})
+    told = messages.kafka_source(session, "host:9092", "quotes", "me", 'se"c\\ret', max_offsets=7)
+    assert told == {
+        "format": "kafka", "kafka.bootstrap.servers": "host:9092", "subscribe": "quotes", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "7", "kafka.security.protocol": "SASL_SSL", "kafka.sasl.mechanism": "PLAIN",
+        "kafka.sasl.jaas.config": "org.apache.kafka.common.security.plain.PlainLoginModule required "
+                                  r'username="me" password="se\"c\\ret";'}
+
+
+def test_quotes_are_published_as_keyed_messages(monkeypatch):
+    writer = Recorder()
+    monkeypatch.setattr(messages, "encode_messages", lambda quotes: type("Messages", (), {"write": writer}))
+    messages.kafka_sink(None, "host:9092", "quotes")
+    assert writer.told == {"format": "kafka", "kafka.bootstrap.servers": "host:9092", "topic": "quotes", "saved": True}

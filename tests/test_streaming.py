@@ -13,7 +13,7 @@ from tickwatch.config import DetectorConfig
 from tickwatch.operators.detect import detect_alerts
 from tickwatch.sources.messages import decode_quotes, encode_messages
 from tickwatch.streaming.detector import score_rows
-from tickwatch.streaming.jobs import ALERT_DDL, await_all, read_sink, start_alert_sink, start_raw_sink
+from tickwatch.streaming.jobs import ALERT_DDL, await_all, read_sink, start_alert_sink, start_raw_sink, stream_raw_events
 
 REPLAY = {"availableNow": True}
 QUOTE_DDL = ("id INT, name STRING, symbol STRING, price DOUBLE, last_updated TIMESTAMP, "
@@ -170,3 +170,25 @@ def test_a_query_that_failed_early_is_reported(spark):
 
     with pytest.raises(RuntimeError, match="no such topic"):
         await_all(spark, [Failed()])
+
+
+def test_a_topic_stored_as_a_folder_is_read_whole(spark, tmp_path):
+    write_batch(spark, str(tmp_path), 0, [(1, m, 1.0) for m in range(9)])
+    stored = spark.read.parquet(f"{tmp_path}/batch-000")
+    stored.repartition(3).write.parquet(f"{tmp_path}/data/quote_messages.parquet")
+    assert stream_raw_events(spark, f"{tmp_path}/data").count() == 9
+
+
+def test_alert_files_are_ordered_and_a_repeated_batch_replaces_its_own(spark, tmp_path):
+    cfg = DetectorConfig(min_data_points=1, min_z_score=-1.0, timeout_hours=9.0)
+    src, out = str(tmp_path / "src"), str(tmp_path / "alerts")
+    write_batch(spark, src, 0, [(k, m, (m * 7 % 5) ** 2.0) for m in range(12) for k in (2, 1)])
+    first = run_alerts(spark, src, out, cfg)
+    count = first.count()
+    for path in first.inputFiles():
+        rows = [(r.id, -r.z_score) for r in spark.read.parquet(path).collect()]
+        assert rows == sorted(rows) and rows
+    # as after a failure between writing and committing: the batch runs again
+    for name in os.listdir(out + "_ck/commits"):
+        os.remove(f"{out}_ck/commits/{name}")
+    assert run_alerts(spark, src, out, cfg).count() == count

@@ -159,11 +159,11 @@ def alert_bounds(alerts: DataFrame) -> DataFrame:
 
 def recent_alerts(filtered: DataFrame, quotes: DataFrame, n: int = 50) -> DataFrame:
     """The n newest filtered alerts with coin symbol and name, rounded for display."""
-    # alerts of one event share their coin, so n alerts give at least the first n rows
-    newest = filtered.orderBy(
-        F.col("event_ts").desc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in ("event_id", "curr_price", "mean", "std", "z_score")]).limit(n)
-    joined = alerts_with_symbols(newest, quotes)
+    # every event kept has a row of its own at least, so n events give the first n rows
+    event = [F.col("event_ts").desc_nulls_first(), F.col("event_id").asc_nulls_first()]
+    newest = filtered.select("event_ts", "event_id").distinct().orderBy(*event).limit(n)
+    of_event = [filtered[c].eqNullSafe(newest[c]) for c in ("event_ts", "event_id")]
+    joined = alerts_with_symbols(filtered.join(newest, of_event, "left_semi"), quotes)
     keys = [F.col("event_ts").desc_nulls_first(), F.col("event_id").asc_nulls_first(),
             F.col("symbol").asc_nulls_first(), F.col("name").asc_nulls_first(),
             F.col("curr_price").asc_nulls_first(), F.col("mean").asc_nulls_first(),

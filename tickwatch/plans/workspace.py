@@ -36,11 +36,19 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    system, hadoop = _file_system(spark, path)
+    return bool(system.exists(hadoop))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, hadoop = _file_system(spark, path)
+    return bool(system.getFileStatus(hadoop).isDirectory())
 
 
 def database_for(root: str) -> str:

@@ -62,17 +62,16 @@ def encode_messages(quotes: DataFrame) -> DataFrame:
                          value.cast("binary").alias("value"))
 
 
-def kafka_options(servers: str, topic: str, username: str | None = None,
-                  password: str | None = None) -> dict[str, str]:
-    """Connection options for a SASL_SSL/PLAIN secured topic, or plain when no login."""
-    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+def kafka_options(servers: str, username: str | None = None, password: str | None = None) -> dict[str, str]:
+    """Connection options for a SASL_SSL/PLAIN secured cluster, or a plain one without a login."""
+    opts = {"kafka.bootstrap.servers": servers}
     if username is not None:
-        jaas = ("org.apache.kafka.common.security.plain.PlainLoginModule required "
-                f'username="{username}" password="{password}";')
+        login = {k: v.replace("\\", r"\\").replace('"', r'\"') for k, v in (("username", username), ("password", password or ""))}
         opts.update({
             "kafka.security.protocol": "SASL_SSL",
             "kafka.sasl.mechanism": "PLAIN",
-            "kafka.sasl.jaas.config": jaas,
+            "kafka.sasl.jaas.config": "org.apache.kafka.common.security.plain.PlainLoginModule required "
+                                      + " ".join(f'{k}="{v}"' for k, v in login.items()) + ";",
         })
     return opts
 
@@ -84,20 +83,13 @@ def kafka_source(spark: SparkSession, servers: str, topic: str, username: str |
 
     A micro-batch takes at most max_offsets messages, so a backlog is worked off in parts.
     """
-    reader = (spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
-              .option("maxOffsetsPerTrigger", max_offsets))
-    for k, v in kafka_options(servers, topic, username, password).items():
-        reader = reader.option(k, v)
-    return reader.load()
+    return spark.readStream.format("kafka").options(
+        **kafka_options(servers, username, password), subscribe=topic, startingOffsets=starting_offsets,
+        maxOffsetsPerTrigger=str(max_offsets)).load()
 
 
 def kafka_sink(quotes: DataFrame, servers: str, topic: str, username: str | None = None,
                password: str | None = None) -> None:
     """Publish quotes, one message per quote keyed by symbol so a coin stays on one partition."""
-    opts = kafka_options(servers, topic, username, password)
-    opts.pop("subscribe")
-    opts["topic"] = topic
-    writer = encode_messages(quotes).write.format("kafka")
-    for k, v in opts.items():
-        writer = writer.option(k, v)
-    writer.save()
+    encode_messages(quotes).write.format("kafka").options(
+        **kafka_options(servers, username, password), topic=topic).save()

@@ -2,20 +2,22 @@
 
 The source is the quote topic (``kafka_source``) or, for replays, a folder holding a
 stored copy of the topic read as a file stream. Both queries decode the same way,
-have their own checkpoint, and write through Spark's file sink, whose commit log
-makes a restarted query neither repeat nor lose a micro-batch.
+have their own checkpoint, and neither repeat nor lose a micro-batch after a restart: raw
+events go through Spark's file sink with its commit log, alerts to one folder a batch.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwatch.config import DetectorConfig
 from tickwatch.functions.ids import with_event_date, with_processing_time
-from tickwatch.functions.history import history_to_text
-from tickwatch.plans.workspace import new_run_dir
+from tickwatch.plans.detection import write_ordered_alerts
+from tickwatch.plans.workspace import is_folder, new_run_dir, path_exists
 from tickwatch.schemas import CSV_TIME
 from tickwatch.sources.messages import decode_quotes
 from tickwatch.sources.tables import read_table
@@ -35,21 +37,25 @@ LIVE_TRIGGER = {"processingTime": "1 minute"}
 REPLAY_TRIGGER = {"availableNow": True}
 
 
-def stored_topic_stream(spark: SparkSession, data_dir: str, table: str = "quote_messages") -> DataFrame:
-    """A stored copy of the topic (Parquet) read as a file stream."""
-    schema = read_table(spark, data_dir, table).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(data_dir))
+def stored_topic_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stored copy of the topic (a Parquet file, or a folder of them) read as a file stream."""
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if is_folder(spark, path):
+        return reader.option("maxFilesPerTrigger", 1000).parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def replayed_topic_stream(spark: SparkSession, data_dir: str, steps: int = 4, files: int = 2) -> DataFrame:
+def replayed_topic_stream(spark: SparkSession, data_dir: str, steps: int = 4, files: int | None = None) -> DataFrame:
     """The stored topic as a stream of several micro-batches, in order of arrival.
 
     The messages are written in steps, each an equal part of the time covered, and read
-    step by step, so that watermark, late rows and idle coins act as on the live topic.
-    Messages without an arrival time come first.
+    step by step, so that watermark, late rows and idle coins act as on the live topic. A step has
+    as many files as the session has tasks at a time. Messages without an arrival time come first.
     """
     messages, folder = read_table(spark, data_dir, "quote_messages"), new_run_dir(spark, "topic")
+    files = files or spark.sparkContext.defaultParallelism
     span = messages.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
     low, high = (v or 0 for v in span)
     width = (high - low) // steps + 1
@@ -80,16 +86,18 @@ def start_raw_sink(messages: DataFrame, path: str, checkpoint: str, trigger=None
 
 def start_alert_sink(messages: DataFrame, path: str, checkpoint: str, cfg: DetectorConfig,
                      trigger=None, fmt: str = "parquet") -> StreamingQuery:
-    """Append alerts of the stateful detector to files partitioned by event_dt."""
-    alerts = detect_stream(decode_quotes(messages), cfg)
-    if fmt == "csv":
-        alerts = history_to_text(alerts)
-    writer = (alerts.writeStream.format(fmt).outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("event_dt")
-              .trigger(**(trigger or LIVE_TRIGGER)))
-    if fmt == "csv":
-        writer = writer.option("header", "true").option("timestampFormat", CSV_TIME)
-    return writer.start(path)
+    """Write alerts of the stateful detector to files by event_dt, ordered by coin and z-score.
+
+    Each micro-batch has folders of its own, named after the checkpoint and its number, so a batch
+    that is repeated after a failure replaces its files.
+    """
+    name = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
+
+    def write(alerts: DataFrame, batch: int) -> None:
+        write_ordered_alerts(alerts, path, fmt, f"{name}-{batch}")
+
+    return (detect_stream(decode_quotes(messages), cfg).writeStream.foreachBatch(write).outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start())
 
 
 def _raise_failure(queries: list[StreamingQuery]) -> None:
@@ -101,9 +109,8 @@ def _raise_failure(queries: list[StreamingQuery]) -> None:
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query ends; if one fails, stop the others and raise its error."""
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        while active := [q for q in queries if q.isActive]:
+            active[0].awaitTermination(1)
             _raise_failure(queries)
         _raise_failure(queries)
     finally:
@@ -122,14 +129,15 @@ def run_queries(spark: SparkSession, source: DataFrame, out_root: str, checkpoin
 
 
 def read_sink(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a file sink's committed output; an empty sink gives no rows."""
-    return spark.read.schema(ddl).parquet(path)
+    """Read what a sink has written; a sink that has written nothing gives no rows."""
+    none = spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path).select(none.columns) if path_exists(spark, path) else none
 
 
 def stream_raw_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the stored topic through the raw event sink and read the result back."""
     root = out or new_run_dir(spark, "stream-raw")
-    q = start_raw_sink(stored_topic_stream(spark, data_dir), f"{root}/raw_output",
+    q = start_raw_sink(stored_topic_stream(spark, f"{data_dir}/quote_messages.parquet"), f"{root}/raw_output",
                        f"{root}/_checkpoints/raw", REPLAY_TRIGGER)
     await_all(spark, [q])
     return read_sink(spark, f"{root}/raw_output", RAW_DDL).select(*RAW_COLUMNS)
