@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +30,9 @@ from tickwatch.llm.shared import read_table, save_table
 
 REPEAT_WORDS = 8
 REPEAT_PAGES = 3
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+# the rest of a tag, where a quoted value may hold ">"; nothing is tried twice
+REST = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
 ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -43,77 +46,121 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo"
          "breadcrumbs", "sidebar", "footer", "header", "comment", "comments", "disqus", "reply", "replies",
          "share", "social", "related", "newsletter", "subscribe", "signup", "login", "search", "complementary",
          "contentinfo"}
+# Words that may stand beside these in one name, such as site-footer. Other names, such as
+# has-sidebar or related-work, say something about the text and not what it is.
+LAYOUT = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "global", "icons",
+          "inner", "item", "items", "left", "link", "links", "list", "main", "outer", "page", "posts", "primary", "right",
+          "secondary", "section", "site", "top", "widget", "wrap", "wrapper"}
 ARTICLE = {"article", "main"}
 
 
+def _is_marked(names: str) -> bool:
+    """Whether one of the names in a class, id or role is made of marks."""
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if words & MARKS and words <= MARKS | LAYOUT:
+            return True
+    return False
+
+
 def _role(name: str, attributes: str) -> str:
-    """'' for an ordinary element, 'out' for one without main text, 'article' for the article."""
+    """'' for an ordinary element, 'never' or 'marked' for one without main text, 'article' for the article."""
     if name in NEVER:
-        return "out"
-    marks: set[str] = set()
+        return "never"
+    marked = False
     if "=" in attributes:
         for key, *values in ATTRIBUTE.findall(attributes):
             words = "".join(values).lower()
-            if name not in ARTICLE and name != "body":
-                marks.update(re.split(r"[^a-z0-9]+", words))
             if key.lower() == "role" and words == "main":
                 return "article"
-    return "out" if marks & MARKS else "article" if name in ARTICLE else ""
+            marked = marked or _is_marked(words)
+    if name in ARTICLE:
+        return "article"
+    return "marked" if marked and name != "body" else ""
 
 
 def page_text(page: str) -> tuple[str, str]:
-    """Text of the page's articles, and all text outside unwanted parts if it names none."""
+    """Text of the page's articles, and all text outside unwanted parts if it names none.
+
+    Where all articles lie within marked parts, the longest counts if it says more than the rest of
+    the page. Time grows with the length of the page, however broken it is.
+    """
     inside: list[str] = []
+    hidden: list[list[str]] = [[]]
     other: list[str] = []
-    named = False
+    named, quotes = False, True
     open_tags: list[tuple[str, str]] = []
-    out = article = at = 0
+    of_name: Counter = Counter()
+    of_role: Counter = Counter()
+    at = 0
 
     def take(text: str) -> None:
-        if not out and text:
-            (inside if article else other).append(text)
+        if text and not of_role["never"]:
+            if of_role["article"]:
+                (hidden[-1] if of_role["marked"] else inside).append(text)
+            elif not of_role["marked"]:
+                other.append(text)
 
     def close(keep: int) -> None:
-        nonlocal out, article
-        for _, role in open_tags[keep:]:
-            out -= role == "out"
-            article -= role == "article"
-        del open_tags[keep:]
+        while len(open_tags) > keep:
+            name, role = open_tags.pop()
+            of_name[name] -= 1
+            of_role[role] -= 1
 
     while at < len(page):
-        tag = TAG.search(page, at)
-        if tag is None:
-            take(html.unescape(page[at:]))
+        start = page.find("<", at)
+        take(html.unescape(page[at:start] if start >= 0 else page[at:]))
+        if start < 0:
             break
-        take(html.unescape(page[at:tag.start()]))
-        at = tag.end()
-        name = (tag[2] or "").lower()
-        if not name:
+        if page.startswith(("<!", "<?"), start):
+            mark = "-->" if page.startswith("<!--", start) else ">"
+            end = page.find(mark, start + 2)
+            at = end + len(mark) if end >= 0 else len(page)
+            continue
+        tag = NAME.match(page, start)
+        if tag is None:
+            take("<")
+            at = start + 1
             continue
+        rest = REST.match(page, tag.end()) if quotes else None
+        if rest is None:  # a quote stays open: from here on quotes are not trusted
+            quotes = False
+        at = rest.end() if rest else page.find(">", tag.end()) + 1
+        if not at:  # no tag ends any more
+            take(html.unescape(page[start:].partition("<!--")[0]))
+            break
+        name = tag[2].lower()
         if name not in INLINE:
             take(" ")
         if tag[1]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == name:
-                    close(i)
-                    break
+            if of_name[name]:
+                close(max(i for i, (n, _) in enumerate(open_tags) if n == name) if open_tags[-1][0] != name
+                      else len(open_tags) - 1)
         elif name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = re.compile(rf"</{re.escape(name)}\b", re.I).search(page, at)
+            at = page.find(">", end.end()) + 1 or len(page) if end else len(page)
         elif name not in VOID:
-            if name not in INLINE:  # a block ends an open paragraph
+            if name not in INLINE and of_name["p"]:  # a block ends an open paragraph
                 for i in range(len(open_tags) - 1, -1, -1):
                     if open_tags[i][0] == "p":
                         close(i)
                         break
                     if open_tags[i][0] not in INLINE:
                         break
-            role = _role(name, tag[3])
+            role = _role(name, page[tag.end():at - 1])
+            if of_role["article"]:
+                role = "never" if role == "marked" else role
+            elif role == "article":
+                hidden.append([])
             open_tags.append((name, role))
-            out += role == "out"
-            article += role == "article"
-            named |= role == "article" and not out
-    return " ".join("".join(inside).split()), "" if named else " ".join("".join(other).split())
+            of_name[name] += 1
+            of_role[role] += 1
+            named |= role == "article" and not of_role["never"] and not of_role["marked"]
+    found, rest, *within = (" ".join("".join(part).split()) for part in (inside, other, *hidden))
+    longest = max(within, key=len)
+    if not named and len(longest) > len(rest):
+        return longest, ""
+    return found, "" if named else rest
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
