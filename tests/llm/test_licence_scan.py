@@ -60,3 +60,25 @@ def test_wrapped_comments_and_following_words(make_docs):
     docs = make_docs([(i, text) for i, (text, _) in enumerate(texts)])
     assert {r.doc_id: r.licences for r in find_licences(docs).collect()} == {
         i: [name] for i, (_, name) in enumerate(texts)}
+
+
+GNU = ("This {what} is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {kind}General Public "
+       "License as\n * published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+       "any later version.")
+
+
+def test_licences_of_one_family_are_told_apart(make_docs):
+    texts = {
+        GNU.format(what="program", kind="", version="3"): ["GPL-3.0"],
+        GNU.format(what="library", kind="Lesser ", version="3"): ["LGPL-3.0"],
+        GNU.format(what="library", kind="Lesser ", version="2.1"): ["LGPL-2.1"],
+        GNU.format(what="program", kind="Affero ", version="3"): ["AGPL-3.0"],
+        "The parser is MIT licensed, as is the rest.": ["MIT"],
+        "Name: parser\nLicense: MIT\n\nA parser.": ["MIT"],
+        "Licensed under the EPL 2.0.": ["EPL-2.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Diese License mit vielen Worten sagt nichts.": [],
+        "The epl 2 table and an apache helicopter.": [],
+    }
+    found = {r.doc_id: sorted(r.licences) for r in find_licences(make_docs(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(texts.values()))

@@ -61,6 +61,20 @@ def test_compressed_layers_are_read_to_their_end():
         assert [s[:3] for s in find_secrets(f"see {part}")[1]] == [(4, 0, 4 + len(part))]
 
 
+def test_all_joined_streams_are_read():
+    for pack in (gzip.compress, bz2.compress, lzma.compress):
+        part = base64.b64encode(pack(b"first part of the log") + pack(f" and {SECRET}".encode())).decode()
+        assert [s[:3] for s in find_secrets(f"see {part}")[1]] == [(4, 0, 4 + len(part))]
+
+
+def test_parts_of_urls_are_read_apart():
+    coded = quote(SECRET)
+    assert [s[1] for s in find_secrets(f"see caf%E9?{coded.replace('=', '%3D')}")[1]] == [0]
+    part = base64.urlsafe_b64encode(SECRET.encode()).decode().rstrip("=")
+    before = "https://example.org/some/path/callback/"
+    assert [s[:3] for s in find_secrets(before + part)[1]] == [(len(before), 0, len(before + part))]
+
+
 def test_long_and_hostile_texts_end():
     for text in ("a" * 200_000, "%41" * 50_000, "%25" * 20_000 + "41", "\\u0041" * 20_000, "QUFB" * 50_000):
         find_secrets(text)

@@ -22,7 +22,7 @@ from tickwatch.llm.shared import let, read_table
 
 # Only texts with one of these words can hold a licence sentence.
 CUE = (r"(?i)licen[sc]e|copyright|permission|warrant|redistribut|public\W+domain|spdx|neither\W+the\W+name|"
-       r"\b(?:[al]?gpl|mpl|bsd|cc0?\b|apache|creative\W+commons|mozilla)|\b(?:under|the|of)\W+(?:mit|expat|x11)\b")
+       r"\b(?:[al]?gpl|mpl|epl|eclipse|bsd|cc0?\b|apache|creative\W+commons|mozilla)|\b(?:under|the|of)\W+(?:mit|expat|x11)\b")
 END = "\u2029"  # stands between sentences of a normalised text
 SENTENCE_END = r"[.!?](?=\s)|\n[^\p{L}\p{N}\n]*(?=\n)"
 SPDX_TERM = r"\(*[A-Za-z0-9.+-]+\)*"
@@ -32,9 +32,23 @@ SPDX_LINE = rf"(?i)(spdx-license-identifier:[\x20\t]*{SPDX_TERM}(?:[\x20\t]+(?:o
 SUBJECT = r"(?:(?:this|the) (?:work|software|program|file|code|document|project|content|text|page)|" \
           r"(?:all )?(?:content|code|text)|it)"
 GRANT = r"(?<!not )(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
+TAG = r"(?<!not )licen[cs]e (?:is )?"  # as in "License: MIT", which ends after the name
+TAG_END = rf"(?= {END}|$)"
+APACHE = r"apache (?:(?:software )?license )?(?:version |v)?2(?: 0)?(?: the license)?"
+MIT = r"(?:mit|expat|x11)(?: license)?"
+# The notices of the GNU family end alike; what stands before the version tells them apart.
+NOTICE = r"general public license (?:as published by the free software foundation )?either version {} of the license" \
+         r"(?: or at your option any later version)?"
 SENTENCES = {
-    "apache-2.0-declared": GRANT + r"apache (?:(?:software )?license )?(?:version |v)?2(?: 0)?(?: the license)?",
-    "mit-declared": GRANT + r"(?:mit|expat|x11)(?: license)?",
+    "apache-or-mit-declared": GRANT + rf"(?:either (?:of )?(?:the )?)?{APACHE} or (?:the )?{MIT}",
+    "mit-or-apache-declared": GRANT + rf"(?:either (?:of )?(?:the )?)?{MIT} or (?:the )?{APACHE}",
+    "lgpl-3.0-notice": "gnu lesser " + NOTICE.format("3"),
+    "lgpl-2.1-notice": "gnu lesser " + NOTICE.format("2 1"),
+    "agpl-3.0-notice": "gnu affero " + NOTICE.format("3"),
+    "epl-2.0-declared": rf"(?:{GRANT}|{TAG})(?:the )?(?:eclipse public license|epl) ?(?:version |v|v )?2 0",
+    "epl-1.0-declared": rf"(?:{GRANT}|{TAG})(?:the )?(?:eclipse public license|epl) ?(?:version |v|v )?1 0",
+    "apache-2.0-declared": rf"{GRANT}{APACHE}|{TAG}{APACHE}{TAG_END}|apache 2(?: 0)? licensed",
+    "mit-declared": rf"{GRANT}{MIT}|{TAG}{MIT}{TAG_END}|(?:mit|expat|x11) licensed",
     "gpl-3.0-declared": GRANT + r"(?:gnu )?(?:general public license|gpl) ?(?:version |v)?3(?: 0)?(?: or later| only)?",
     "gpl-2.0-declared": GRANT + r"(?:gnu )?(?:general public license|gpl) ?(?:version |v)?2(?: 0)?(?: or later| only)?",
     "lgpl-3.0-declared": GRANT + r"(?:gnu )?(?:lesser general public license|lgpl) ?(?:version |v)?3(?: 0)?(?: or later)?",
@@ -73,6 +87,12 @@ RULES = [
     ("MIT", ("mit-grant", "mit-notice", "mit-warranty")),
     ("MIT", ("mit-declared",)),
     ("ISC", ("isc-grant", "isc-warranty")),
+    *((name, (f"{pair}-declared",)) for pair in ("apache-or-mit", "mit-or-apache") for name in ("Apache-2.0", "MIT")),
+    ("LGPL-3.0", ("lgpl-3.0-notice",)),
+    ("LGPL-2.1", ("lgpl-2.1-notice",)),
+    ("AGPL-3.0", ("agpl-3.0-notice",)),
+    ("EPL-2.0", ("epl-2.0-declared",)),
+    ("EPL-1.0", ("epl-1.0-declared",)),
     ("Apache-2.0", ("apache-2.0-declared", "apache-use")),
     ("Apache-2.0", ("apache-2.0-declared",)),
     ("GPL-3.0", ("gpl-free", "gpl-version-3")),

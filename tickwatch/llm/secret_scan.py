@@ -43,6 +43,7 @@ URL_PART = re.compile(r"(?<![!-$&-~])[!-$&-~]*(?:%[0-9A-Fa-f]{2}[!-$&-~]*)+")
 UNICODE_PART = re.compile(r"(?<![!-\[\]-~])[!-\[\]-~]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-\[\]-~]*)+")
 ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64_PART = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_STEP = re.compile(r"[A-Za-z0-9+_-]{16,}={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
 PIECE = 1 << 23
@@ -75,20 +76,29 @@ def _readable(data: bytes) -> str | None:
     return text if _is_readable(text) else None
 
 
+def _stream_of(data: bytes):
+    """A decompressor for gzip, zlib, bzip2 or xz data, if it begins like one of them."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor(memlimit=1 << 29) if data[:6] == b"\xfd7zXZ\x00" else None
+
+
 def _unpack(data: bytes) -> Iterator[bytes]:
-    """Contents of gzip, zlib, bzip2 or xz data in pieces, as far as they can be read."""
+    """Contents of all compressed streams that follow each other in data, in pieces, as far as they can be read."""
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            packed = zlib.decompressobj(47)
-            while data and not packed.eof:
+        while packed := _stream_of(data):
+            if hasattr(packed, "unconsumed_tail"):
+                while data and not packed.eof:
+                    yield packed.decompress(data, PIECE)
+                    data = packed.unconsumed_tail
+                yield packed.flush()
+            else:
                 yield packed.decompress(data, PIECE)
-                data = packed.unconsumed_tail
-            yield packed.flush()
-        elif data[:3] == b"BZh" or data[:6] == b"\xfd7zXZ\x00":
-            packed = bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor(memlimit=1 << 27)
-            yield packed.decompress(data, PIECE)
-            while not packed.eof and not packed.needs_input:
-                yield packed.decompress(b"", PIECE)
+                while not packed.eof and not packed.needs_input:
+                    yield packed.decompress(b"", PIECE)
+            data = packed.unused_data
     except (zlib.error, lzma.LZMAError, OSError, EOFError, ValueError):
         return
 
@@ -154,8 +164,9 @@ def unwrapped(text: str) -> Iterator[tuple[int, int, Iterator[tuple[str, str]]]]
     """Start and end of the encoded parts of text, with their encoding and contents."""
     if "%" in text:
         for m in URL_PART.finditer(text):
-            inner = _readable(unquote_to_bytes(m[0]))
-            if inner is not None:
+            data = unquote_to_bytes(m[0])
+            inner = _readable(data) or data.decode("latin-1")  # older pages escape single bytes
+            if _is_readable(inner):
                 yield m.start(), m.end(), iter([("url", inner)])
     if "\\" in text:
         for m in UNICODE_PART.finditer(text):
@@ -170,6 +181,11 @@ def unwrapped(text: str) -> Iterator[tuple[int, int, Iterator[tuple[str, str]]]]
         data = _base64(text[start:end])
         if data is not None:
             yield start, end, _contents(data)
+        if "/" in text[start:end]:  # it may also be the separator of a path
+            for m in BASE64_STEP.finditer(text, start, end):
+                step = _base64(m[0])
+                if step is not None and m.span() != (start, end):
+                    yield *m.span(), _contents(step)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[tuple[int, int, int, str]]]:
