@@ -7,6 +7,7 @@ machine cannot be read by the others.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(system.getFileStatus(hadoop).isDirectory())
 
 
+def arrow_address(path: str) -> str:
+    """A Spark path in the form that Arrow's file systems open."""
+    return re.sub(r"^(file:)?/+", "file:///", re.sub(r"^s3[an]:", "s3:", path))
+
+
 def database_for(root: str) -> str:
     """A catalog database name owned by one warehouse folder."""
     import hashlib
