@@ -1,4 +1,5 @@
 import random
+import time
 
 from tickwatch.llm.decontaminate import LeakRules, drop_leaked, leaked_items
 
@@ -26,3 +27,13 @@ def test_leaks_are_found_and_clean_documents_left(spark, make_docs):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, _ in clean] + [300, 400, 401]
     assert drop_leaked(docs, tests.limit(0)).count() == docs.count()
     assert drop_leaked(docs.limit(0), tests).count() == 0
+
+
+def test_a_copy_of_the_whole_benchmark_is_checked_in_seconds(spark, make_docs):
+    rng = random.Random(4)
+    items = [(i, sentence(rng, 12) + " " + sentence(rng, 8)) for i in range(3000)]
+    docs = make_docs([(1, "\n".join(t for _, t in items))])
+    begin = time.perf_counter()
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string"), LeakRules(index_items=400)).collect()
+    assert {r.item_id for r in found} == set(range(3000))
+    assert time.perf_counter() - begin < 90

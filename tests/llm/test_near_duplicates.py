@@ -51,8 +51,9 @@ def test_classes_and_links_match_all_pairs(make_docs):
     texts = varied_texts()
     docs = make_docs(list(enumerate(texts)))
     expected = brute_force(texts)
-    for block in (1024, 3):  # whole buckets, and buckets cut into small blocks
-        found = near_duplicate_classes(docs, JaccardRules(block=block)).collect()
+    # whole buckets, and buckets cut into small blocks by documents and by n-grams
+    for rules in (JaccardRules(), JaccardRules(block=3), JaccardRules(block_grams=100)):
+        found = near_duplicate_classes(docs, rules).collect()
         assert {r.doc_id: (r.class_id, r.n_links) for r in found} == expected
 
 

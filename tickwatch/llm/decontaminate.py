@@ -38,6 +38,9 @@ MATCHES = ("doc_id long, copy binary, item_id long, score double, question_overl
            "answer_overlap double")
 
 
+PARTS_A_SCAN = 8  # indexes sent to the tasks together
+
+
 @dataclass(frozen=True)
 class LeakRules:
     score: float = 0.6
@@ -181,25 +184,37 @@ def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(len(shift)) + shift
 
 
+def _share(wanted: np.ndarray, held: np.ndarray) -> float:
+    """Share of the wanted runs among those held, which are sorted."""
+    if len(held) == 0:
+        return 0.0
+    return float((held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted).mean())
+
+
 def _scan(shared, rules: LeakRules):
     """Arrow batches of (doc_id, copy, text) to one row per document and leaked item."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
         for batch in batches:
             found = []
             for part in row_groups(batch, "text"):
                 words, owner = _words(part.column("text"))
-                rows, pieces, scores = _retrieve(index, words, owner, rules)
-                best: dict[tuple[int, int], float] = {}
-                for row, item, score in zip(rows.tolist(), index.item[pieces].tolist(), scores.tolist()):
-                    best[row, item] = max(score, best.get((row, item), 0.0))
-                for (row, item), score in sorted(best.items()):
-                    own = words[np.searchsorted(owner, row):np.searchsorted(owner, row, "right")]
-                    overlap = [1.0 if x is None else float(np.isin(x[1], _runs(own, x[0])).mean())
-                               for x in index.parts[item]]
-                    if overlap[0] >= rules.question and overlap[1] >= rules.answer:
-                        found.append((part.column("doc_id")[row].as_py(), part.column("copy")[row].as_py(),
-                                      index.ids[item], score, *overlap))
+                held: dict[int, np.ndarray] = {}  # the word runs of one row, by their length
+                last = None
+                for index in shared.value:
+                    rows, pieces, scores = _retrieve(index, words, owner, rules)
+                    best: dict[tuple[int, int], float] = {}
+                    for row, item, score in zip(rows.tolist(), index.item[pieces].tolist(), scores.tolist()):
+                        best[row, item] = max(score, best.get((row, item), 0.0))
+                    for (row, item), score in sorted(best.items()):
+                        if row != last:
+                            held, last = {}, row
+                            own = words[np.searchsorted(owner, row):np.searchsorted(owner, row, "right")]
+                        for size in {x[0] for x in index.parts[item] if x} - held.keys():
+                            held[size] = _runs(own, size)
+                        overlap = [1.0 if x is None else _share(x[1], held[x[0]]) for x in index.parts[item]]
+                        if overlap[0] >= rules.question and overlap[1] >= rules.answer:
+                            found.append((part.column("doc_id")[row].as_py(), part.column("copy")[row].as_py(),
+                                          index.ids[item], score, *overlap))
             kinds = [pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
             names = ["doc_id", "copy", "item_id", "score", "question_overlap", "answer_overlap"]
             yield pa.RecordBatch.from_arrays(
@@ -223,8 +238,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules
     """doc_id, copy (digest of the text), item_id, score and overlaps of every leak.
 
     docs has doc_id and text; items has item_id and text, or item_id, question and answer.
-    Items are indexed in parts of bounded size, each sent to the executors for one scan of
-    the documents; word counts cover all items.
+    Items are indexed in parts of bounded size. A scan of the documents takes several parts, whose
+    size together is bounded too; word counts cover all items.
     """
     spark = docs.sparkSession
     if "answer" not in items.columns:
@@ -241,14 +256,16 @@ def leaked_items(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("items"))
     mean = words.agg(F.avg("length")).first()[0] or 1.0
     texts = docs.select(docs["doc_id"], F.unhex(F.md5(docs["text"])).alias("copy"), docs["text"])
-    found = []
+    found, indexes = [], []
     for part in range(parts):
         own = [(r.item_id, r.question or "", r.answer or "")
                for r in items.where(F.col("part") == part).collect()]
         known = words.where(F.col("part") == part).select("word").distinct().join(counts, "word")
         heard = {r.word % (1 << 64): r["items"] for r in known.collect()}
-        index = spark.sparkContext.broadcast(ItemIndex(own, heard, total[0], mean, rules))
-        found.append(texts.mapInArrow(_scan(index, rules), MATCHES))
+        indexes.append(ItemIndex(own, heard, total[0], mean, rules))
+        if len(indexes) == PARTS_A_SCAN or part == parts - 1:
+            found.append(texts.mapInArrow(_scan(spark.sparkContext.broadcast(indexes), rules), MATCHES))
+            indexes = []
     result = found[0]
     for more in found[1:]:
         result = result.unionAll(more)

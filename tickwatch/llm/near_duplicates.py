@@ -35,7 +35,8 @@ class JaccardRules:
     words: int = 5
     similarity: float = 0.8
     recall: float = 0.9999  # of pairs that are just similar enough
-    block: int = 1024  # documents of a bucket held in a task at a time
+    block: int = 1024  # most documents of a bucket held in a task at a time, on average
+    block_grams: int = 1 << 21  # most n-grams of these documents, on average (about 120 MB)
     seed: int = 7
 
     def bands(self) -> tuple[int, int]:
@@ -53,7 +54,7 @@ class JaccardRules:
 
 
 def _signatures(rules: JaccardRules):
-    """Arrow batches of (doc_id, copy, text) to (doc_id, copy, bands)."""
+    """Arrow batches of (doc_id, copy, text) to (doc_id, copy, bands, grams), the last their number."""
     bands, rows = rules.bands()
     factors = np.random.default_rng(rules.seed).integers(1, 1 << 63, bands * rows, dtype=np.uint64)
     factors = factors * np.uint64(2) + np.uint64(1)
@@ -79,8 +80,9 @@ def _signatures(rules: JaccardRules):
             lists = [row if filled else None for row, filled in
                      zip(found.view(np.int64), np.isin(np.arange(batch.num_rows), owner[first]))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("copy"), pa.array(lists, pa.list_(pa.int64()))],
-                ["doc_id", "copy", "bands"])
+                [batch.column("doc_id"), batch.column("copy"), pa.array(lists, pa.list_(pa.int64())),
+                 pa.array(np.bincount(owner, minlength=batch.num_rows), pa.int64())],
+                ["doc_id", "copy", "bands", "grams"])
 
     return sign
 
@@ -184,26 +186,26 @@ def _classified(df: DataFrame, rules: JaccardRules) -> DataFrame:
     docs = df.where(df["doc_id"].isNotNull()).select(
         df["doc_id"], F.unhex(F.md5(F.coalesce(df["text"], F.lit("")))).alias("copy"), df["text"])
     signed = save_table(docs.mapInArrow(
-        _signatures(rules), "doc_id long, copy binary, bands array<long>"), "signatures")
+        _signatures(rules), "doc_id long, copy binary, bands array<long>, grams long"), "signatures")
     classes = save_table(signed.groupBy("copy").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
-        F.first("bands").alias("bands")), "texts")
+        F.first("bands").alias("bands"), F.max("grams").alias("grams")), "texts")
 
     members = classes.where(F.col("bands").isNotNull()).select(
-        "copy", F.explode("bands").alias("bucket"))
+        "copy", "grams", F.explode("bands").alias("bucket"))
     seen = F.xxhash64("copy")
     buckets = (members.groupBy("bucket")
-               .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(seen).alias("x"),
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("grams").alias("size"), F.bit_xor(seen).alias("x"),
                     F.min(seen).alias("lo"), F.max(seen).alias("hi"))
                .where("n > 1"))
     # the place of a bucket in the signature decides which of several equal ones is checked
-    placed = members.join(buckets, "bucket").join(
+    placed = members.drop("grams").join(buckets, "bucket").join(
         classes.select("copy", "bands", "copies"), "copy").withColumn(
         "band", F.array_position("bands", F.col("bucket")))
     placed = save_table(placed, "bucket-members")
     once = (placed.groupBy("n", "x", "lo", "hi")
             .agg(F.min(F.struct("band", "bucket")).alias("b")).select("b.bucket"))
-    blocks = F.ceil(F.col("n") / rules.block).cast("int")
+    blocks = F.ceil(F.greatest(F.col("n") / rules.block, F.least("n", F.col("size") / rules.block_grams))).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     compared = (placed.join(once, "bucket")
                 .withColumn("blocks", blocks)

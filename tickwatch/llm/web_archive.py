@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.shared import read_table, save_table
-from tickwatch.plans.workspace import new_run_dir
+from tickwatch.plans.workspace import arrow_address, new_run_dir
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES = 64 << 20
@@ -123,7 +123,7 @@ def parse_record(data: bytes) -> dict:
 
 
 def _open(path: str):
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = fs.FileSystem.from_uri(arrow_address(path))
     return system, inner
 
 
