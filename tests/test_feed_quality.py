@@ -4,9 +4,12 @@ import datetime as dt
 import json
 import random
 
-from tests.helpers import T0
+from tests.helpers import T0, events
 from tickwatch.operators import reports
+from tickwatch.operators.coverage import blind_spots
+from tickwatch.operators.detect import trailing_zscore
 from tickwatch.operators.episodes import alert_episodes
+from tickwatch.operators.naming import name_history, with_names
 from tickwatch.operators.quality import reconcile_alerts
 from tickwatch.plans import repair
 from tickwatch.sources.messages import with_fault
@@ -95,3 +98,31 @@ def test_recent_alerts_cut_ties_after_the_names_are_known(spark):
     quotes = spark.sql("select 1 id, 'Coin' name, 'C' symbol")
     rows = reports.recent_alerts(alerts, quotes).collect()
     assert len(rows) == 50 and [r.coin for r in rows] == [None] + ["C"] * 49
+
+
+def test_alerts_carry_the_name_of_their_time(spark):
+    day = dt.timedelta(days=1)
+    quotes = [(1, " Ore ", "ore", T0, T0), (1, "Ore", "ORE ", T0 + day, T0), (1, "Gold", "ORE", T0 + 2 * day, T0),
+              (1, "Ore", "ORE", T0 + 3 * day, T0), (1, "Tin", "ORE", T0 + 3 * day, T0 - day),
+              (1, " ", "X", T0 + 4 * day, T0), (1, None, "X", T0 + 4 * day, T0), (2, "New", "N", None, T0)]
+    history = name_history(spark.createDataFrame(
+        quotes, "id int, name string, symbol string, last_updated timestamp, polled_at timestamp"))
+    assert [tuple(r) for r in history.orderBy("valid_from").collect()] == [
+        (1, "Ore", "ORE", T0, T0 + 2 * day), (1, "Gold", "ORE", T0 + 2 * day, T0 + 3 * day),
+        (1, "Ore", "ORE", T0 + 3 * day, None)]
+    alerts = spark.createDataFrame(
+        [("a", 1, T0 - day, "old"), ("b", 1, T0 + 2 * day, "old"), ("b", 1, T0 + 2 * day, "old"), ("c", 1, None, "old"),
+         ("d", 2, T0, "old"), ("e", None, T0, "old")], "event_id string, id int, event_ts timestamp, name string")
+    named = sorted((r.event_id, r.name) for r in with_names(alerts, history).collect())
+    assert named == [("a", "Ore"), ("b", "Gold"), ("b", "Gold"), ("c", None), ("d", None), ("e", None)]
+    assert name_history(spark.createDataFrame([], "id int, name string, symbol string, last_updated timestamp, "
+                                                  "polled_at timestamp")).count() == 0
+
+
+def test_a_pause_leaves_the_next_quotes_unjudged(spark):
+    minutes = [*range(15), *range(200, 215)]
+    scored = trailing_zscore(events(spark, [(1, m, float(m)) for m in minutes] + [(2, 5, 1.0)] * 3))
+    found = {(r.id, r.started_at): tuple(r)[2:] for r in blind_spots(scored, 3_600_000_000).collect()}
+    at = [T0 + dt.timedelta(minutes=m) for m in minutes]
+    assert found == {(1, at[0]): (at[10], 11, None, at[11]), (1, at[15]): (at[25], 11, at[14], at[26]),
+                     (2, at[5]): (at[5], 3, None, None)}

@@ -67,3 +67,33 @@ FROM t, tot"""
 
 WITH_EVENT_ID_SQL = f"""WITH {QUOTE_EVENTS_CTE}
 SELECT id, price, event_ts, event_id FROM quote_events"""
+
+
+def _moves_of(metric: str) -> str:
+    """One metric's row: scored quotes joined with every later usable price within the hour."""
+    return f"""(WITH {_detector_ctes(metric, 1)},
+own AS (SELECT DISTINCT event_id, price FROM quote_events),
+usable AS (SELECT id, event_ts, max(price) AS price FROM quote_events
+           WHERE price > 0 AND isfinite(price) AND event_ts IS NOT NULL GROUP BY ALL),
+scored AS (SELECT dz.id, dz.event_id, dz.event_ts, dz.rn, dz.z > 2.0 AS alert, own.price
+           FROM dz LEFT JOIN own USING (event_id) WHERE n > 10),
+later AS (SELECT s.id, s.rn, arg_max(u.price, u.event_ts) AS price FROM scored s JOIN usable u
+          ON u.id = s.id AND u.event_ts > s.event_ts AND u.event_ts <= s.event_ts + INTERVAL 1 HOUR GROUP BY ALL),
+moves AS (SELECT s.*, CASE WHEN s.price > 0 AND isfinite(s.price) THEN abs(ln(l.price / s.price)) END AS move
+          FROM scored s LEFT JOIN later l ON l.id = s.id AND l.rn = s.rn)
+SELECT '{metric}' AS metric, count(*) AS scored, count_if(alert) AS alerts,
+       count(DISTINCT CASE WHEN alert THEN id END) AS coins,
+       avg(CASE WHEN alert THEN move END) AS alert_move, avg(CASE WHEN NOT alert THEN move END) AS other_move
+FROM moves)"""
+
+
+BACKTEST_DETECTOR_SQL = "\nUNION ALL\n".join(_moves_of(m) for m in (
+    "price", "volume_24h", "volume_change_24h", "percent_change_1h", "percent_change_24h"))
+
+DETECTOR_BLIND_SPOTS_SQL = f"""WITH {_detector_ctes("percent_change_1h", 1)},
+b AS (SELECT id, rn, event_ts, n <= 10 AS blind, lag(event_ts) OVER o AS before, lead(event_ts) OVER o AS after,
+             rn - row_number() OVER (PARTITION BY id, n <= 10 ORDER BY rn) AS run
+      FROM dz WINDOW o AS (PARTITION BY id ORDER BY rn))
+SELECT id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS quotes,
+       arg_min_null(before, rn) AS previous_at, arg_max_null(after, rn) AS resumed_at
+FROM b WHERE blind GROUP BY id, run"""

@@ -27,3 +27,17 @@ SELECT coalesce(e.event_dt, a.event_dt) AS event_dt, coalesce(e.events, 0) AS ev
        coalesce(a.alerts, 0) AS alerts,
        CASE WHEN coalesce(e.events, 0) > 0 THEN coalesce(a.alerts, 0) / e.events END AS rate
 FROM e FULL JOIN a ON e.event_dt = a.event_dt"""
+
+
+COIN_NAME_HISTORY_SQL = """WITH q AS (
+  SELECT id, last_updated AS seen, polled_at, trim(name) AS name, upper(trim(symbol)) AS symbol FROM quote_snapshots),
+t AS (SELECT * FROM q WHERE seen IS NOT NULL AND name <> '' AND symbol <> ''
+      QUALIFY row_number() OVER (PARTITION BY id, seen ORDER BY polled_at DESC, name DESC, symbol DESC) = 1),
+c AS (SELECT * FROM t WINDOW o AS (PARTITION BY id ORDER BY seen)
+      QUALIFY lag(name) OVER o IS DISTINCT FROM name OR lag(symbol) OVER o IS DISTINCT FROM symbol),
+h AS (SELECT id, name, symbol, seen AS valid_from, lead(seen) OVER o AS valid_to, row_number() OVER o AS nr
+      FROM c WINDOW o AS (PARTITION BY id ORDER BY seen))
+SELECT h.id, name, symbol, valid_from, valid_to,
+       (SELECT count(DISTINCT event_id) FROM alert_log a WHERE a.id = h.id AND (a.event_ts >= valid_from OR nr = 1)
+        AND (valid_to IS NULL OR a.event_ts < valid_to) AND a.event_ts IS NOT NULL) AS alerts
+FROM h"""
