@@ -1,5 +1,6 @@
 import re
 
+from tickwatch.llm import personal_data
 from tickwatch.llm.personal_data import KINDS, personal_data_spans, redact
 
 # All personal data here is made up for the tests.
@@ -78,3 +79,14 @@ def test_contacts_are_found_whatever_else_the_corpus_holds(make_docs):
         found = {r.row.doc_id: len(r.spans) for r in personal_data_spans(make_docs(rows)).collect()}
         assert [found[i] for i in range(len(CONTACTS))] == [1] * len(CONTACTS), others
         assert {found[100 + i] for i in range(others)} <= {0}
+
+
+def test_trees_and_thresholds_come_from_every_labelled_number(make_docs, monkeypatch):
+    """More labelled numbers, all made up, than a sample of 50,000 would hold."""
+    learned = []
+    fit = personal_data._fit_score
+    monkeypatch.setattr(personal_data, "_fit_score", lambda examples, rules: (
+        learned.append(examples.groupBy().sum("n").first()[0]), fit(examples, rules))[1])
+    text = " ".join(f"call 555-{100 + i}-4567, order 555-{100 + i}-7654." for i in range(300))
+    personal_data_spans(make_docs([(i, f"{i} {text}") for i in range(100)]))
+    assert learned[0] + learned[1] == learned[2] == 60_000

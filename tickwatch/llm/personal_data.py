@@ -3,12 +3,14 @@
 Four patterns with checks give the base spans. Loose generators propose further spans that
 may overlap them or each other, such as a phone number run together with a card number.
 Boosted trees score each proposal on its format and on the text around it, and a threshold
-per kind, calibrated on held-out proposals for a wanted precision, selects what is added.
+per kind, calibrated for a wanted precision on proposals that the trees did not learn from,
+selects what is added.
 
 The trees learn from proposals whose truth is known. Examples touch a base span of their kind
 or show by form or context what they are; counter-examples fail their check or stand where
 other numbers and plain sentences do. All else is open, such as most national phone numbers,
-and is only scored. Known proposals are added or left out by what is known. Features leave out what the base patterns ask for ("+" and "@"), so a
+and is only scored. Equal examples are counted and weigh as often as they occur, so the trees and
+thresholds come from all of them at little cost. Known proposals are added or left out by what is known. Features leave out what the base patterns ask for ("+" and "@"), so a
 number or address looks the same in each way of writing it. The fitted trees are turned into
 one column expression, so scoring needs no shuffle.
 
@@ -61,8 +63,7 @@ MARKED = r"@|[\[(](?i:at)[\])]|[\x20\[(](?i:dot)[\x20\])]"
 
 @dataclass(frozen=True)
 class PersonalDataRules:
-    precision: float = 0.95  # wanted of added spans, on held-out proposals
-    sample: int = 50_000  # about as many labelled proposals are used to fit the trees
+    precision: float = 0.95  # wanted of added spans, on proposals that were not learned from
     trees: int = 10
     depth: int = 3
 
@@ -187,23 +188,14 @@ def _best_case(share: float, n: int, z: float = 1.645) -> float:
     return (share + z * z / (2 * n) + spread) / (1 + z * z / n)
 
 
-def fit_selector(found: DataFrame, rules: PersonalDataRules):
-    """Function from a proposal to whether it is selected.
-
-    Evidence decides where there is some; the trees learn from these proposals and decide the rest.
-    """
-    labelled = found.select("id", F.explode("found.proposed").alias("p")).where("p.label IS NOT NULL")
-    total = labelled.count()
-    share = min(1.0, rules.sample / max(total, 1))
-    turn = F.pmod(F.xxhash64("id", "p.start", "p.kind"), F.lit(1_000_000))
-    sample = save_table(labelled.where(turn < share * 1_000_000).select(
-        F.col("p.kind").alias("kind"), F.col("p.facts").alias("facts"), F.col("p.label").alias("label"),
-        (turn % 2 == 0).alias("held_out")), "labelled-spans")
-    learned = sample.where("NOT held_out")
+def _fit_score(examples: DataFrame, rules: PersonalDataRules):
+    """Function from features to a score between 0 and 1, learned from counted examples."""
     parts = []
-    if learned.select("label").distinct().count() == 2:
-        model = GBTClassifier(maxIter=rules.trees, maxDepth=rules.depth, seed=1).fit(
-            learned.select(array_to_vector("facts").alias("features"), "label"))
+    if examples.select("label").distinct().count() == 2:
+        # with so many bins Spark looks for split points in every row
+        bins = max(32, math.isqrt(examples.count()) + 1)
+        model = GBTClassifier(maxIter=rules.trees, maxDepth=rules.depth, maxBins=bins, weightCol="n", seed=1).fit(
+            examples.select(array_to_vector("facts").alias("features"), "label", F.col("n").cast("double").alias("n")))
         parts = [(float(w), t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)]
 
     def score(facts: Column) -> Column:
@@ -214,9 +206,31 @@ def fit_selector(found: DataFrame, rules: PersonalDataRules):
             total = total + weight * _tree_column(root, facts)
         return F.round(1 / (1 + F.exp(-2 * total)), 2)
 
+    return score
+
+
+def labelled_examples(found: DataFrame) -> DataFrame:
+    """How often each kind, features and label occur together, in two halves."""
+    half = F.pmod(F.xxhash64("id", "p.start", "p.kind"), F.lit(2))
+    return (found.select("id", F.explode("found.proposed").alias("p")).where("p.label IS NOT NULL")
+            .groupBy(F.col("p.kind").alias("kind"), F.col("p.facts").alias("facts"), F.col("p.label").alias("label"),
+                     half.alias("half")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def fit_selector(found: DataFrame, rules: PersonalDataRules):
+    """Function from a proposal to whether it is selected.
+
+    Evidence decides where there is some; the trees learn from these proposals and decide the rest.
+    Each half of the proposals is scored by trees that learned from the other one, which gives the
+    thresholds. The trees that select learn from both.
+    """
+    examples = save_table(labelled_examples(found), "labelled-spans")
+    halves = [_fit_score(examples.where(F.col("half") != i), rules) for i in (0, 1)]
+    score = _fit_score(examples, rules)
+    unseen = F.when(F.col("half") == 0, halves[0](F.col("facts"))).otherwise(halves[1](F.col("facts")))
     # at most 101 scores a kind
-    seen = (sample.where("held_out").groupBy("kind", score(F.col("facts")).alias("score"))
-            .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))
+    seen = (examples.groupBy("kind", unseen.alias("score"))
+            .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
             .orderBy("kind", F.desc("score")).collect())
     # A threshold lies halfway between the lowest score that keeps the precision and the next one
     # below it. No labelled proposal may reach it, but open ones can.
