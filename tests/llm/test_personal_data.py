@@ -90,3 +90,15 @@ def test_trees_and_thresholds_come_from_every_labelled_number(make_docs, monkeyp
     text = " ".join(f"call 555-{100 + i}-4567, order 555-{100 + i}-7654." for i in range(300))
     personal_data_spans(make_docs([(i, f"{i} {text}") for i in range(100)]))
     assert learned[0] + learned[1] == learned[2] == 60_000
+
+
+def test_redaction_learns_from_every_labelled_number(make_docs, monkeypatch):
+    """Made-up numbers of goods and phones; the stored examples hold each of them."""
+    counted = []
+    examples = personal_data.labelled_examples
+    monkeypatch.setattr(personal_data, "labelled_examples", lambda found: (
+        counted.append(examples(found).groupBy().sum("n").first()[0]), examples(found))[1])
+    text = " ".join(f"call 555-{100 + i}-4567, order 555-{100 + i}-7654." for i in range(300))
+    clean = redact(make_docs([(i, f"{i} {text}") for i in range(100)]))
+    assert counted == [60_000]
+    assert clean.where("text LIKE '%call 555%' OR text NOT LIKE '%order 555%'").count() == 0
